@@ -226,12 +226,12 @@ def missing_order_dates(spark: SparkSession, source_dir: str, feed_day=None) ->
 
 def fact_rows_in_batch(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
     day = FeedDay(Tables(spark, source_dir), feed_day)
-    return rows_in_batch(day.tables["fact_orders"], day.lines("orders"), "order_id")
+    return rows_in_batch(day.tables["fact_orders"], day.lines("orders"), "order_id").select(*FACT_COLUMNS)
 
 
 def delete_fact_batch(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
     day = FeedDay(Tables(spark, source_dir), feed_day)
-    return delete_by_keys(day.tables["fact_orders"], day.lines("orders"), "order_id")
+    return delete_by_keys(day.tables["fact_orders"], day.lines("orders"), "order_id").select(*FACT_COLUMNS)
 
 
 def resolve_order_keys(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
@@ -274,3 +274,17 @@ def gold_build(spark: SparkSession, source_dir: str, feed_day=None, work_dir: st
     reload_fact_rows(g.tables["fact_orders"], g.staged("orders"), resolved).write.mode("errorifexists") \
         .parquet(f"{out}/fact_orders")
     return spark.read.parquet(f"{out}/fact_orders")
+
+
+def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows widened with the attributes of the customer version, product, date and location they point to."""
+    t = Tables(spark, source_dir)
+    return (t["fact_orders"]
+            .join(t["dim_customer"].select("customer_sk", "customer_id", "customer_name", "email", "city"),
+                  "customer_sk")
+            .join(t["dim_product"].select("product_sk", "product_id", "category"), "product_sk")
+            .join(t["dim_date"].select("date_sk", "full_date", "year", "quarter"), "date_sk")
+            .join(t["dim_location"].select("location_sk", F.col("city").alias("location_city"), "country"),
+                  "location_sk")
+            .select("order_id", "quantity", "total_amount", "status", "customer_id", "customer_name", "email",
+                    "city", "product_id", "category", "full_date", "year", "quarter", "location_city", "country"))

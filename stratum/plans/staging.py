@@ -151,3 +151,14 @@ def write_staged_orders_all_days(spark: SparkSession, source_dir: str, out_dir:
      .write.mode("errorifexists").partitionBy("feed_date").parquet(staged_path))
     quarantine(raw, "orders").write.mode("errorifexists").partitionBy("feed_date").parquet(quarantine_path)
     return {"stg_orders": staged_path, "quarantine_orders": quarantine_path}
+
+
+def feed_csv_roundtrip(spark: SparkSession, source_dir: str, feed_day=None, out_dir: str | None = None) -> DataFrame:
+    """Write one day's customer feed lines as headered CSV and read them back as text rows."""
+    from stratum.session import new_work_dir
+    from stratum.sources.csv_files import read_csv, write_csv
+    cols = FEED_COLUMNS["customers"]
+    path = out_dir or f"{new_work_dir(spark, 'csv')}/customers"
+    write_csv(FeedDay(Tables(spark, source_dir), feed_day).lines("customers"), path, cols,
+              mode="overwrite" if out_dir is None else "errorifexists")
+    return read_csv(spark, path, cols)

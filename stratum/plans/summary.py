@@ -148,3 +148,13 @@ def daily_summary(spark: SparkSession, source_dir: str, run_date: dt.date | str
 
 def summary_report_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_text(Tables(spark, source_dir)["run_summary"])
+
+
+# Reference SQL (DuckDB) for the whole-fact totals, over a view named fact_orders.
+KPI_TOTALS_SQL = """
+SELECT count(*)::BIGINT AS total_orders,
+       coalesce(round(sum(total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS total_revenue,
+       count(DISTINCT customer_sk)::BIGINT AS unique_customers,
+       count(DISTINCT product_sk)::BIGINT AS unique_products
+FROM fact_orders
+"""

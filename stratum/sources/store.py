@@ -82,12 +82,18 @@ class Warehouse:
         return path
 
     def commit(self, run_id: str, feed_date: dt.date | None, paths: dict[str, str],
-               completed: bool = True, stats_path: str | None = None) -> None:
-        """Make the written versions current in one manifest append."""
+               completed: bool = True, stats_path: str | None = None,
+               also_completed: list[dt.date] = ()) -> None:
+        """Make the written versions current in one manifest append.
+
+        The run is recorded as completed for feed_date (and the other days in
+        `also_completed`, for a run that applied several days at once).
+        """
         seq = max((e["seq"] for e in self._entries), default=0) + 1
         rows = [(seq, run_id, feed_date, name, path) for name, path in sorted(paths.items())]
         if completed:
             rows.append((seq, run_id, feed_date, RUN_MARKER, stats_path))
+            rows.extend((seq, run_id, d, RUN_MARKER, None) for d in also_completed)
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.manifest_path))
         self._entries.extend(dict(zip(MANIFEST_SCHEMA.names, r)) for r in rows)
