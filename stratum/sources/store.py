@@ -98,6 +98,11 @@ class Warehouse:
              .write.mode("append").parquet(self.manifest_path))
         self._entries.extend(dict(zip(MANIFEST_SCHEMA.names, r)) for r in rows)
 
+    def committed_paths(self, name: str) -> list[str]:
+        """Every committed version folder of `name`, oldest first."""
+        return [e["path"] for e in sorted(self._entries, key=lambda e: e["seq"])
+                if e["table_name"] == name and e["path"]]
+
     def completed_days(self) -> list[dt.date]:
         return sorted({e["feed_date"] for e in self._entries
                        if e["table_name"] == RUN_MARKER and e["feed_date"] is not None})
