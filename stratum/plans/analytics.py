@@ -325,3 +325,78 @@ def category_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days
                     F.round(F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)), 2)
                     .alias("revenue_forecast")))
 
+
+
+# Reference SQL (DuckDB) over the given tables.
+REVENUE_BY_MONTH_CATEGORY_SQL = """
+SELECT year(d.full_date)::BIGINT AS year, month(d.full_date)::BIGINT AS month, p.category,
+       count(*)::BIGINT AS orders, sum(f.quantity)::BIGINT AS units,
+       coalesce(round(sum(f.total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS revenue
+FROM fact_orders f JOIN dim_date d USING (date_sk) JOIN dim_product p USING (product_sk)
+GROUP BY ALL
+"""
+REVENUE_BY_CITY_SQL = """
+SELECT l.location_sk, l.city, l.country, count(*)::BIGINT AS orders, count(DISTINCT c.customer_id)::BIGINT AS customers,
+       coalesce(round(sum(f.total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS revenue
+FROM fact_orders f JOIN dim_location l USING (location_sk) JOIN dim_customer c USING (customer_sk)
+GROUP BY ALL
+"""
+REVENUE_ROLLUP_CALENDAR_SQL = """
+SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+            ELSE 'all' END AS level, year, quarter, month, count(*)::BIGINT AS orders,
+       coalesce(round(sum(amt), 2)::DOUBLE, 0.0) AS revenue
+FROM (SELECT year(d.full_date)::BIGINT AS year, quarter(d.full_date)::BIGINT AS quarter,
+             month(d.full_date)::BIGINT AS month, f.total_amount::DECIMAL(28,6) AS amt
+      FROM fact_orders f JOIN dim_date d USING (date_sk))
+GROUP BY ROLLUP (year, quarter, month)
+"""
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category, rank, product_id, product_name, revenue FROM (
+  SELECT p.category, p.product_id, p.product_name, r.revenue,
+         row_number() OVER (PARTITION BY p.category ORDER BY r.revenue DESC, p.product_id)::BIGINT AS rank
+  FROM (SELECT product_sk, coalesce(round(sum(total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS revenue
+        FROM fact_orders GROUP BY product_sk) r JOIN dim_product p USING (product_sk))
+WHERE rank <= 5
+"""
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
+SELECT row_number() OVER (ORDER BY revenue DESC, customer_id)::BIGINT AS rank, customer_id, orders, revenue
+FROM (SELECT c.customer_id, count(DISTINCT f.order_id)::BIGINT AS orders,
+             coalesce(round(sum(f.total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS revenue
+      FROM fact_orders f JOIN dim_customer c USING (customer_sk) GROUP BY c.customer_id)
+ORDER BY revenue DESC, customer_id LIMIT 100
+"""
+NEW_VS_RETURNING_CUSTOMERS_SQL = """
+WITH known AS (SELECT DISTINCT c.customer_id FROM dim_customer c
+               WHERE c.customer_sk IN (SELECT customer_sk FROM fact_orders)),
+daily AS (SELECT DISTINCT feed_date, customer_id FROM order_feed WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(feed_date) AS first_day FROM daily GROUP BY customer_id)
+SELECT d.feed_date,
+       count(*) FILTER (WHERE k.customer_id IS NULL AND d.feed_date = f.first_day)::BIGINT AS new_customers,
+       count(*) FILTER (WHERE k.customer_id IS NOT NULL OR d.feed_date > f.first_day)::BIGINT AS returning_customers
+FROM daily d JOIN firsts f USING (customer_id) LEFT JOIN known k USING (customer_id)
+GROUP BY d.feed_date
+"""
+CANCELLATION_RATE_BY_CATEGORY_SQL = """
+SELECT p.category, count(*)::BIGINT AS orders, count(*) FILTER (WHERE f.status = 'cancelled')::BIGINT AS cancelled,
+       (count(*) FILTER (WHERE f.status = 'cancelled'))::DOUBLE / count(*) AS rate
+FROM fact_orders f JOIN dim_product p USING (product_sk) GROUP BY p.category
+"""
+DAILY_STATUS_PIVOT_SQL = """
+SELECT d.full_date,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS completed,
+       count(*) FILTER (WHERE status = 'pending')::BIGINT AS pending,
+       count(*) FILTER (WHERE status = 'cancelled')::BIGINT AS cancelled,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'cancelled'))::BIGINT AS other,
+       count(*)::BIGINT AS total
+FROM fact_orders f JOIN dim_date d USING (date_sk) GROUP BY d.full_date
+"""
+MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+SELECT year(d.full_date)::BIGINT AS year, month(d.full_date)::BIGINT AS month,
+       count(DISTINCT c.customer_id)::BIGINT AS customers, count(DISTINCT f.customer_sk)::BIGINT AS versions,
+       count(DISTINCT f.order_id)::BIGINT AS orders
+FROM fact_orders f JOIN dim_date d USING (date_sk) JOIN dim_customer c USING (customer_sk) GROUP BY ALL
+"""
+FREQUENT_PRODUCTS_SQL = """
+SELECT product_id, count(*)::BIGINT AS lines FROM order_feed WHERE product_id IS NOT NULL GROUP BY product_id
+HAVING count(*) > 0.01 * (SELECT count(*) FROM order_feed WHERE product_id IS NOT NULL)
+"""

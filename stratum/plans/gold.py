@@ -21,6 +21,7 @@ from stratum.operators.keys import assign_surrogate_keys, max_key
 from stratum.plans.retail import (
     DEFAULT_COUNTRY, DIM_DATE_COLUMNS, FACT_COLUMNS, TRACKED_CUSTOMER_COLUMNS,
 )
+from stratum.plans.sql_rules import SQL_FIRST_DAY, staged_customers_sql, staged_orders_sql
 from stratum.plans.staging import FeedDay
 from stratum.session import new_work_dir
 from stratum.sources.tables import Tables
@@ -288,3 +289,49 @@ def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
                   "location_sk")
             .select("order_id", "quantity", "total_amount", "status", "customer_id", "customer_name", "email",
                     "city", "product_id", "category", "full_date", "year", "quarter", "location_city", "country"))
+
+
+# Reference SQL (DuckDB) over the given tables, for the first feed day.
+
+CURRENT_CUSTOMER_VERSIONS_SQL = "SELECT * FROM dim_customer WHERE is_current"
+DETECT_CUSTOMER_CHANGES_SQL = f"""
+SELECT d.customer_sk, d.customer_id, d.email AS old_email, s.email AS new_email, d.city AS old_city,
+       s.city AS new_city
+FROM dim_customer d JOIN ({staged_customers_sql()}) s USING (customer_id)
+WHERE d.is_current AND (d.email <> s.email OR d.city <> s.city)
+"""
+NEW_CUSTOMER_KEYS_SQL = f"""
+SELECT DISTINCT customer_id FROM ({staged_customers_sql()}) s
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_id = s.customer_id AND d.is_current)
+"""
+MISSING_ORDER_DATES_SQL = f"""
+SELECT DISTINCT order_date, (year(order_date) * 10000 + month(order_date) * 100 + day(order_date))::BIGINT AS date_sk
+FROM ({staged_orders_sql()})
+WHERE order_date IS NOT NULL
+  AND (year(order_date) * 10000 + month(order_date) * 100 + day(order_date)) NOT IN (SELECT date_sk FROM dim_date)
+"""
+FACT_ROWS_IN_BATCH_SQL = f"""
+SELECT * FROM fact_orders
+WHERE order_id IN (SELECT order_id FROM order_feed WHERE feed_date = {SQL_FIRST_DAY} AND order_id IS NOT NULL)
+"""
+DELETE_FACT_BATCH_SQL = f"""
+SELECT * FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM order_feed o WHERE o.feed_date = {SQL_FIRST_DAY} AND o.order_id = f.order_id)
+"""
+RESOLVE_ORDER_KEYS_SQL = f"""
+SELECT o.order_id, c.customer_sk, p.product_sk,
+       (year(o.order_date) * 10000 + month(o.order_date) * 100 + day(o.order_date))::BIGINT AS date_sk,
+       l.location_sk, o.quantity, o.amount AS total_amount, o.status
+FROM ({staged_orders_sql()}) o
+JOIN dim_customer c ON c.customer_id = o.customer_id AND c.is_current
+JOIN dim_product p ON p.product_id = o.product_id
+JOIN ({staged_customers_sql()}) s ON s.customer_id = o.customer_id AND s.city IS NOT NULL
+JOIN dim_location l ON l.city = s.city
+WHERE o.order_date IS NOT NULL
+"""
+STAR_JOIN_SQL = """
+SELECT f.order_id, f.quantity, f.total_amount, f.status, c.customer_id, c.customer_name, c.email, c.city,
+       p.product_id, p.category, d.full_date, d.year, d.quarter, l.city AS location_city, l.country
+FROM fact_orders f JOIN dim_customer c USING (customer_sk) JOIN dim_product p USING (product_sk)
+JOIN dim_date d USING (date_sk) JOIN dim_location l USING (location_sk)
+"""

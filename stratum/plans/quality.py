@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.typing import is_bad, strict_date
 from stratum.plans.retail import FEED_COLUMNS, ORDER_STATUSES
+from stratum.plans.sql_rules import SQL_DATE, typed_orders_sql
 from stratum.plans.staging import FIELD_TYPES, dedup_orders, land_raw, type_order_lines
 from stratum.sources.tables import Tables
 
@@ -201,3 +202,40 @@ def amount_price_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.abs(F.col("amount") - F.col("expected")) > 0.005)
             .select("feed_date", "source_file", "line_no", "order_id", "amount", "expected"))
 
+
+
+# Reference SQL (DuckDB) over the given tables.
+ORDERS_MISSING_CUSTOMER_FILE_SQL = """
+SELECT o.feed_date, o.customer_id, count(*)::BIGINT AS lines FROM order_feed o
+WHERE o.customer_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM customer_feed c WHERE c.feed_date = o.feed_date AND c.customer_id = o.customer_id)
+GROUP BY ALL
+"""
+CONFLICTING_ORDER_VERSIONS_SQL = f"""
+SELECT feed_date, order_id, count(*)::BIGINT AS versions FROM (
+  SELECT DISTINCT feed_date, order_id, customer_id, product_id, order_date, quantity, amount, status
+  FROM ({typed_orders_sql()}) WHERE order_id IS NOT NULL)
+GROUP BY ALL HAVING count(*) > 1
+"""
+LATE_ORDER_REPORT_SQL = f"""
+SELECT DISTINCT feed_date, order_id, d AS order_date, (feed_date - d)::BIGINT AS lag_days
+FROM (SELECT feed_date, order_id, {SQL_DATE.format(c='order_date')} AS d FROM order_feed)
+WHERE d IS NOT NULL AND (feed_date - d > 365 OR feed_date - d < 0)
+"""
+ORDERS_BEFORE_SIGNUP_SQL = f"""
+SELECT DISTINCT o.order_id, o.customer_id, o.d AS order_date, c.s AS signup_date
+FROM (SELECT feed_date, order_id, customer_id, {SQL_DATE.format(c='order_date')} AS d FROM order_feed) o
+JOIN (SELECT feed_date, customer_id, {SQL_DATE.format(c='signup_date')} AS s FROM customer_feed) c
+  ON c.feed_date = o.feed_date AND c.customer_id = o.customer_id
+WHERE o.d IS NOT NULL AND c.s IS NOT NULL AND o.d < c.s
+"""
+FACT_KEY_INTEGRITY_SQL = """
+SELECT order_sk, 'customer' AS dimension, customer_sk AS key_value FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_sk = f.customer_sk)
+UNION ALL SELECT order_sk, 'product', product_sk FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_sk = f.product_sk)
+UNION ALL SELECT order_sk, 'date', date_sk FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_sk = f.date_sk)
+UNION ALL SELECT order_sk, 'location', location_sk FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_location d WHERE d.location_sk = f.location_sk)
+"""

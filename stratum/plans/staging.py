@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratum.functions.records import pack_json, unpack_json
 from stratum.functions.typing import is_bad, strict_date, strict_decimal_double, strict_long
 from stratum.plans.retail import FEED_COLUMNS, FEED_TABLES, as_date, feed_lines, first_feed_day
+from stratum.plans.sql_rules import SQL_DATE, SQL_DOUBLE, SQL_FIRST_DAY, staged_orders_sql, typed_orders_sql
 from stratum.sources.tables import Tables
 
 STAGED_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "city", "signup_date"]
@@ -162,3 +163,19 @@ def feed_csv_roundtrip(spark: SparkSession, source_dir: str, feed_day=None, out_
     write_csv(FeedDay(Tables(spark, source_dir), feed_day).lines("customers"), path, cols,
               mode="overwrite" if out_dir is None else "errorifexists")
     return read_csv(spark, path, cols)
+
+
+# Reference SQL (DuckDB) for the first feed day's staged tables and the all-days backfill.
+STAGE_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, email, city, {SQL_DATE.format(c='signup_date')} AS signup_date
+FROM customer_feed WHERE feed_date = {SQL_FIRST_DAY} AND customer_id IS NOT NULL
+"""
+STAGE_PRODUCTS_SQL = f"""
+SELECT product_id, product_name, category, {SQL_DOUBLE.format(c='price')} AS price
+FROM product_feed WHERE feed_date = {SQL_FIRST_DAY}
+"""
+STAGE_ORDERS_SQL = staged_orders_sql()
+STAGE_ORDERS_ALL_DAYS_SQL = f"""
+SELECT DISTINCT feed_date, order_id, customer_id, product_id, order_date, quantity, amount, status
+FROM ({typed_orders_sql()})
+"""

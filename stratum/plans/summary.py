@@ -158,3 +158,21 @@ SELECT count(*)::BIGINT AS total_orders,
        count(DISTINCT product_sk)::BIGINT AS unique_products
 FROM fact_orders
 """
+STATUS_BREAKDOWN_SQL = """
+SELECT status, cnt, rev, row_number() OVER (ORDER BY cnt DESC, status ASC NULLS LAST)::BIGINT AS rank
+FROM (SELECT status, count(*)::BIGINT AS cnt,
+             coalesce(round(sum(total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS rev
+      FROM fact_orders GROUP BY status)
+"""
+STATUS_SUMMARY_LINE_SQL = """
+SELECT coalesce(string_agg(coalesce(status, 'N/A') || ': ' || format('{:,}', cnt) || ' orders (INR '
+                           || format('{:,.2f}', rev) || ')', ' | ' ORDER BY cnt DESC, status ASC NULLS LAST), '')
+       AS line
+FROM (SELECT status, count(*) AS cnt, coalesce(round(sum(total_amount::DECIMAL(28,6)), 2)::DOUBLE, 0.0) AS rev
+      FROM fact_orders GROUP BY status)
+"""
+TOP_CATEGORY_SQL = """
+SELECT p.category, round(sum(f.total_amount::DECIMAL(28,6)), 2)::DOUBLE AS rev
+FROM fact_orders f JOIN dim_product p USING (product_sk)
+GROUP BY p.category ORDER BY rev DESC, p.category ASC NULLS LAST LIMIT 1
+"""
