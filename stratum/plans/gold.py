@@ -23,7 +23,7 @@ from stratum.plans.retail import (
 )
 from stratum.plans.sql_rules import SQL_FIRST_DAY, staged_customers_sql, staged_orders_sql
 from stratum.plans.staging import FeedDay
-from stratum.session import new_work_dir
+from stratum.session import new_work_dir, run_concurrently
 from stratum.sources.tables import Tables
 
 LINEAGE = ["source_file", "line_no"]
@@ -249,32 +249,45 @@ def dropped_order_report(spark: SparkSession, source_dir: str, feed_day=None) ->
                         g.dim_location())
 
 
-def reload_fact_orders(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    """The whole new fact after the day's reload, with dimensions after the day's loads."""
-    g = GoldDay(Tables(spark, source_dir), feed_day)
-    resolved = resolve_keys(g.staged("orders"), g.staged("customers"), g.dim_customer(), g.dim_product(),
-                            g.dim_location())
-    return reload_fact_rows(g.tables["fact_orders"], g.staged("orders"), resolved)
+def reload_fact_orders(spark: SparkSession, source_dir: str, feed_day=None, work_dir: str | None = None) -> DataFrame:
+    """The whole new fact after the day's reload, against the dimensions after the day's loads.
+
+    Written to a fresh folder (the dimensions beside it) and read back.
+    """
+    return gold_build(spark, source_dir, feed_day, work_dir)
 
 
 def gold_build(spark: SparkSession, source_dir: str, feed_day=None, work_dir: str | None = None) -> DataFrame:
     """Write the four new dimensions, then the fact reloaded against the written dimensions.
 
-    Returns the new fact read back from where it was written. The previous
-    tables are never touched; the new ones go to a fresh folder.
+    The day's staged tables are written once first, the four dimension loads
+    (independent of each other) run as concurrent jobs, and the fact reads
+    the dimensions just written. The previous tables are never touched; the
+    new ones go to a fresh folder. Returns the new fact read back.
     """
-    g = GoldDay(Tables(spark, source_dir), feed_day)
+    tables = Tables(spark, source_dir)
+    feed = FeedDay(tables, feed_day)
     out = work_dir or new_work_dir(spark, "gold")
-    written = {}
-    for name, plan in [("dim_product", g.dim_product()), ("dim_customer", g.dim_customer()),
-                       ("dim_location", g.dim_location()), ("dim_date", g.dim_date())]:
-        plan.write.mode("errorifexists").parquet(f"{out}/{name}")
-        written[name] = spark.read.parquet(f"{out}/{name}")
-    resolved = resolve_keys(g.staged("orders"), g.staged("customers"), written["dim_customer"],
-                            written["dim_product"], written["dim_location"])
-    reload_fact_rows(g.tables["fact_orders"], g.staged("orders"), resolved).write.mode("errorifexists") \
-        .parquet(f"{out}/fact_orders")
-    return spark.read.parquet(f"{out}/fact_orders")
+
+    def write(name, plan_fn):
+        def step():
+            plan_fn().write.mode("errorifexists").parquet(f"{out}/{name}")
+            return spark.read.parquet(f"{out}/{name}")
+        return step
+    staged = run_concurrently({"customers": write("stg_customers", feed.customers),
+                               "products": write("stg_products", feed.products),
+                               "orders": write("stg_orders", feed.orders)})
+    dims = run_concurrently({
+        "dim_product": write("dim_product", lambda: load_dim_product_rows(tables["dim_product"], staged["products"])),
+        "dim_customer": write("dim_customer", lambda: load_dim_customer_rows(tables["dim_customer"],
+                                                                             staged["customers"], feed.day)),
+        "dim_location": write("dim_location", lambda: load_dim_location_rows(tables["dim_location"],
+                                                                             staged["customers"])),
+        "dim_date": write("dim_date", lambda: load_dim_date_rows(tables["dim_date"], staged["orders"])),
+    })
+    resolved = resolve_keys(staged["orders"], staged["customers"], dims["dim_customer"], dims["dim_product"],
+                            dims["dim_location"])
+    return write("fact_orders", lambda: reload_fact_rows(tables["fact_orders"], staged["orders"], resolved))()
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
