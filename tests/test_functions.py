@@ -66,3 +66,26 @@ def test_date_attributes(spark):
     df = spark.createDataFrame([(dt.date(2026, 9, 28),)], "d date")
     r = df.select(*date_attributes("d")).first()
     assert (r.date_sk, r.day_of_week, r.month_name, r.quarter, r.year) == (20260928, "Mon", "Sep", 3, 2026)
+
+
+def test_scalar_families(spark, data_dir):
+    import os
+    from stratum.plans import scalars
+    folder = os.path.join(data_dir, "odd")
+    assert scalars.fn_json(spark, folder).where("NOT round_trip_equal").count() == 0
+    d = scalars.fn_date(spark, folder).where("full_date = DATE'2026-10-01'").first()
+    assert d is None or (d.date_sk, d.day_of_week, d.month_name) == (20261001, "Thu", "Oct")
+    ids = scalars.fn_string(spark, folder).where("formatted_id IS NOT NULL").collect()
+    assert all(r.formatted_id == r.product_id for r in ids if len(r.product_id) == 5)
+
+
+def test_append_with_defaults(spark, scratch):
+    from pyspark.sql import types as T
+    from stratum.sources.tables import append_with_defaults
+    schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("region", T.StringType()),
+                           T.StructField("country", T.StringType())])
+    path = f"{scratch}/loc"
+    append_with_defaults(spark.createDataFrame([("Pune",)], "city string"), path, schema, {"country": "INDIA"})
+    out = append_with_defaults(spark.createDataFrame([("Goa", "West")], "city string, region string"), path,
+                               schema, {"country": "INDIA"})
+    assert sorted(tuple(r) for r in out.collect()) == [("Goa", "West", "INDIA"), ("Pune", None, "INDIA")]
