@@ -110,9 +110,21 @@ class FeedDay:
         return dedup_orders(type_order_lines(self.raw("orders")))
 
 
+class MissingFeedError(RuntimeError):
+    """A feed has no file for the requested day."""
+
+
+def require_files(lines: DataFrame, feed: str, day) -> None:
+    """Fail when the day's lines of a feed come from no file at all."""
+    if lines.select("source_file").limit(1).count() == 0:
+        raise MissingFeedError(f"no {feed} feed file for {day}")
+
+
 def land_feed_raw(spark: SparkSession, source_dir: str, feed: str = "orders", feed_day=None) -> DataFrame:
-    """Raw records of one feed for one day (default: the first feed day)."""
-    return FeedDay(Tables(spark, source_dir), feed_day).raw(feed).select("source_file", "line_no", "raw_data")
+    """Raw records of one feed for one day (default: the first feed day); fails if the day has no file."""
+    day = FeedDay(Tables(spark, source_dir), feed_day)
+    require_files(day.lines(feed), feed, day.day)
+    return day.raw(feed).select("source_file", "line_no", "raw_data")
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
