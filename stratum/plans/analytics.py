@@ -19,6 +19,7 @@ from stratum.functions.typing import strict_date
 from stratum.operators.dimensions import latest_per_key
 from stratum.operators.ranking import equal_groups, global_positions
 from stratum.plans.retail import DIM_DATE_COLUMNS, as_date
+from stratum.plans.sql_rules import SQL_DATE, typed_orders_sql
 from stratum.plans.staging import dedup_orders, land_raw, type_order_lines
 from stratum.sources.tables import Tables
 
@@ -400,3 +401,27 @@ FREQUENT_PRODUCTS_SQL = """
 SELECT product_id, count(*)::BIGINT AS lines FROM order_feed WHERE product_id IS NOT NULL GROUP BY product_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM order_feed WHERE product_id IS NOT NULL)
 """
+DAILY_ORDER_TREND_SQL = f"""
+WITH staged AS (SELECT DISTINCT feed_date, order_id, customer_id, product_id, order_date, quantity, amount, status
+                FROM ({typed_orders_sql()})),
+daily AS (SELECT feed_date, count(*)::BIGINT AS orders, sum(amount::DECIMAL(28,6)) AS s FROM staged GROUP BY 1)
+SELECT a.feed_date, a.orders, round(a.s, 2)::DOUBLE AS amount,
+       round((SELECT avg(b.s) FROM daily b WHERE b.feed_date BETWEEN a.feed_date - 6 AND a.feed_date), 2)::DOUBLE
+       AS avg7
+FROM daily a
+"""
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH signups AS (
+  SELECT customer_id, date_trunc('month', s) AS cohort FROM (
+    SELECT customer_id, {SQL_DATE.format(c='signup_date')} AS s,
+           row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC, source_file DESC, line_no DESC) AS rn
+    FROM customer_feed
+    WHERE customer_id IS NOT NULL AND ({SQL_DATE.format(c='signup_date')}) IS NOT NULL)
+  WHERE rn = 1),
+active AS (SELECT DISTINCT customer_id, date_trunc('month', {SQL_DATE.format(c='order_date')}) AS m FROM order_feed
+           WHERE customer_id IS NOT NULL AND ({SQL_DATE.format(c='order_date')}) IS NOT NULL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS order_month,
+       ((year(m) - year(cohort)) * 12 + month(m) - month(cohort))::BIGINT AS months_after,
+       count(DISTINCT customer_id)::BIGINT AS customers
+FROM active JOIN signups USING (customer_id) GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.typing import is_bad, strict_date
 from stratum.plans.retail import FEED_COLUMNS, ORDER_STATUSES
-from stratum.plans.sql_rules import SQL_DATE, typed_orders_sql
+from stratum.plans.sql_rules import SQL_DATE, SQL_DOUBLE, SQL_LONG, typed_orders_sql
 from stratum.plans.staging import FIELD_TYPES, dedup_orders, land_raw, type_order_lines
 from stratum.sources.tables import Tables
 
@@ -239,3 +239,49 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_sk = f.date_sk)
 UNION ALL SELECT order_sk, 'location', location_sk FROM fact_orders f
 WHERE NOT EXISTS (SELECT 1 FROM dim_location d WHERE d.location_sk = f.location_sk)
 """
+FEED_QUALITY_PROFILE_SQL = f"""
+WITH cells AS (
+  SELECT source_file, c.column_name, c.value, c.typed_ok FROM order_feed,
+  LATERAL (VALUES ('order_id', order_id, TRUE), ('customer_id', customer_id, TRUE),
+                  ('product_id', product_id, TRUE),
+                  ('order_date', order_date, ({SQL_DATE.format(c='order_date')}) IS NOT NULL),
+                  ('quantity', quantity, ({SQL_LONG.format(c='quantity')}) IS NOT NULL),
+                  ('amount', amount, ({SQL_DOUBLE.format(c='amount')}) IS NOT NULL),
+                  ('status', status, TRUE)) AS c(column_name, value, typed_ok))
+SELECT source_file, column_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS nulls,
+       count(*) FILTER (WHERE value = '')::BIGINT AS empties,
+       count(*) FILTER (WHERE value IS NOT NULL AND value <> '' AND NOT typed_ok)::BIGINT AS bad,
+       count(*) FILTER (WHERE starts_with(value, ' ') OR ends_with(value, ' '))::BIGINT AS padded,
+       count(DISTINCT value)::BIGINT AS distinct_values
+FROM cells GROUP BY ALL
+"""
+REJECT_BAD_ORDER_LINES_SQL = f"""
+SELECT feed_date, source_file, line_no, 'order_id_missing' AS reason, order_id AS value FROM order_feed
+WHERE order_id IS NULL OR order_id = ''
+UNION ALL SELECT feed_date, source_file, line_no, 'bad_order_date', order_date FROM order_feed
+WHERE order_date IS NOT NULL AND order_date <> '' AND ({SQL_DATE.format(c='order_date')}) IS NULL
+UNION ALL SELECT feed_date, source_file, line_no, 'bad_quantity', quantity FROM order_feed
+WHERE quantity IS NOT NULL AND quantity <> '' AND ({SQL_LONG.format(c='quantity')}) IS NULL
+UNION ALL SELECT feed_date, source_file, line_no, 'bad_amount', amount FROM order_feed
+WHERE amount IS NOT NULL AND amount <> '' AND ({SQL_DOUBLE.format(c='amount')}) IS NULL
+UNION ALL SELECT feed_date, source_file, line_no, 'status_unknown', status FROM order_feed
+WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'cancelled')
+"""
+CONFLICTING_CUSTOMER_ROWS_SQL = """
+SELECT feed_date, customer_id, count(*)::BIGINT AS versions,
+       string_agg(DISTINCT coalesce(city, '?'), '|' ORDER BY coalesce(city, '?')) AS cities
+FROM (SELECT DISTINCT feed_date, customer_id, name, email, city, signup_date FROM customer_feed
+      WHERE customer_id IS NOT NULL)
+GROUP BY ALL HAVING count(*) > 1
+"""
+CITY_VARIANTS_SQL = """
+WITH texts AS (
+  SELECT city, max(in_dim) AS in_dim FROM (
+    SELECT city, 1 AS in_dim FROM dim_location UNION ALL SELECT city, 0 FROM customer_feed)
+  WHERE city IS NOT NULL AND city <> '' GROUP BY city)
+SELECT lower(trim(city)) AS normal_city, count(*)::BIGINT AS variants,
+       string_agg('"' || city || '"', ',' ORDER BY city COLLATE "binary") AS spellings,
+       sum(in_dim)::BIGINT AS in_dimension
+FROM texts GROUP BY 1 HAVING count(*) >= 2
+"""

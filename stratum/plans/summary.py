@@ -176,3 +176,13 @@ SELECT p.category, round(sum(f.total_amount::DECIMAL(28,6)), 2)::DOUBLE AS rev
 FROM fact_orders f JOIN dim_product p USING (product_sk)
 GROUP BY p.category ORDER BY rev DESC, p.category ASC NULLS LAST LIMIT 1
 """
+SUMMARY_REPORT_TEXT_SQL = """
+SELECT run_date,
+       'Success report task complete for ' || coalesce(strftime(run_date, '%Y-%m-%d'), 'N/A') || chr(10) ||
+       '  Total orders    : ' || format('{:,}', coalesce(total_orders, 0)) || chr(10) ||
+       '  Total revenue   : INR ' || format('{:,.2f}', coalesce(total_revenue, 0.0)) || chr(10) ||
+       '  Unique customers: ' || format('{:,}', coalesce(unique_customers, 0)) || chr(10) ||
+       '  Top category    : ' || coalesce(top_category, 'N/A') || ' (INR '
+       || format('{:,.2f}', coalesce(top_category_rev, 0.0)) || ')' AS report
+FROM run_summary
+"""
