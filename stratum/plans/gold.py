@@ -107,10 +107,12 @@ def reload_fact_rows(fact: DataFrame, staged_orders: DataFrame, resolved: DataFr
     """Delete the batch's order ids from the fact, then insert the resolved rows with new order keys.
 
     New keys start above the largest key of the fact before the delete, so a
-    reloaded order never reuses a key.
+    reloaded order never reuses a key. Orders without an order id are not
+    inserted: no later run could ever delete them, so every rerun would add
+    them again, and the fact holds no NULL order id.
     """
     kept = delete_by_keys(fact, staged_orders, "order_id").select(*FACT_COLUMNS)
-    inserted = assign_surrogate_keys(resolved, "order_sk", FACT_COLUMNS[1:],
+    inserted = assign_surrogate_keys(resolved.where(F.col("order_id").isNotNull()), "order_sk", FACT_COLUMNS[1:],
                                      start_after=max_key(fact, "order_sk")).select(*FACT_COLUMNS)
     if with_origin:
         kept = kept.withColumn("_origin", F.lit("kept"))
@@ -137,7 +139,8 @@ def drop_reasons(staged_orders: DataFrame, staged_customers: DataFrame, dim_cust
     flagged = (staged_orders.join(products, "product_id", "left")
                .join(current, "customer_id", "left")
                .join(batch, "customer_id", "left"))
-    reason = (F.when(F.col("order_date").isNull(), "no_order_date")
+    reason = (F.when(F.col("order_id").isNull(), "no_order_id")
+              .when(F.col("order_date").isNull(), "no_order_date")
               .when(F.col("_product").isNull(), "unknown_product")
               .when(F.col("_current").isNull(), "no_current_customer")
               .when(F.col("_in_batch").isNull(), "customer_not_in_batch")
