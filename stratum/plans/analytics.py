@@ -20,7 +20,7 @@ from stratum.operators.dimensions import latest_per_key
 from stratum.operators.ranking import equal_groups, global_positions
 from stratum.plans.retail import DIM_DATE_COLUMNS, as_date
 from stratum.plans.sql_rules import SQL_DATE, typed_orders_sql
-from stratum.plans.staging import dedup_orders, land_raw, type_order_lines
+from stratum.plans.staging import dedup_orders, type_feed_lines
 from stratum.sources.tables import Tables
 
 
@@ -129,7 +129,7 @@ def cancellation_rate_by_category(spark: SparkSession, source_dir: str) -> DataF
 def daily_order_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed day: staged orders, amount, and the trailing seven-day mean of daily amounts."""
     lines = Tables(spark, source_dir)["order_feed"]
-    staged = dedup_orders(type_order_lines(land_raw(lines, "orders")), per_day=True)
+    staged = dedup_orders(type_feed_lines(lines, "orders"), per_day=True)
     daily = staged.groupBy("feed_date").agg(F.count(F.lit(1)).alias("orders"), exact_sum("amount").alias("_sum"))
     # One row per feed day.
     w = Window.orderBy(F.unix_date("feed_date")).rangeBetween(-6, 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.typing import is_bad, strict_date
 from stratum.plans.retail import FEED_COLUMNS, ORDER_STATUSES
 from stratum.plans.sql_rules import SQL_DATE, SQL_DOUBLE, SQL_LONG, typed_orders_sql
-from stratum.plans.staging import FIELD_TYPES, dedup_orders, land_raw, type_order_lines
+from stratum.plans.staging import FIELD_TYPES, dedup_orders, type_feed_lines
 from stratum.sources.tables import Tables
 
 # Far-future date standing in for an open validity end.
@@ -60,7 +60,7 @@ def reject_bad_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order ids sent more than once on one feed day with different typed values."""
     lines = Tables(spark, source_dir)["order_feed"]
-    typed = dedup_orders(type_order_lines(land_raw(lines, "orders")), per_day=True)
+    typed = dedup_orders(type_feed_lines(lines, "orders"), per_day=True)
     return (typed.where(F.col("order_id").isNotNull())
             .groupBy("feed_date", "order_id").agg(F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") > 1))

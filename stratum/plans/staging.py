@@ -83,6 +83,15 @@ def dedup_orders(typed_lines: DataFrame, per_day: bool = False) -> DataFrame:
     return typed_lines.select(*cols).distinct()
 
 
+def type_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Typed lines straight from a feed table, for jobs that need no raw layer.
+
+    Equal to typing the raw records of the same lines: packing to JSON and
+    reading the keys back gives every text unchanged.
+    """
+    return typed_fields(lines.select("feed_date", "source_file", "line_no", *FEED_COLUMNS[feed]), feed)
+
+
 def quarantine(raw: DataFrame, feed: str) -> DataFrame:
     return quarantine_rows(_fields(raw, feed), feed)
 
@@ -149,7 +158,7 @@ def stage_orders(spark: SparkSession, source_dir: str, feed_day=None) -> DataFra
 def stage_orders_all_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, deduplicated orders of every feed day in one job (rows of different days never merge)."""
     lines = Tables(spark, source_dir)["order_feed"]
-    return dedup_orders(type_order_lines(land_raw(lines, "orders")), per_day=True)
+    return dedup_orders(type_feed_lines(lines, "orders"), per_day=True)
 
 
 def write_staged_orders_all_days(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
