@@ -36,11 +36,12 @@ RUN_MARKER = "_run"
 class Warehouse:
     """The warehouse tables under `root`, starting from the tables in `base_folder`."""
 
-    def __init__(self, spark: SparkSession, root: str, base_folder: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_folder: str | None = None, new: bool = False):
+        """`new`: the root was just created for this job, so there is no manifest to read yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_folder = base_folder
-        self._entries = self._load_manifest()
+        self._entries = [] if new else self._load_manifest()
 
     @property
     def manifest_path(self) -> str:
