@@ -285,3 +285,18 @@ SELECT lower(trim(city)) AS normal_city, count(*)::BIGINT AS variants,
        sum(in_dim)::BIGINT AS in_dimension
 FROM texts GROUP BY 1 HAVING count(*) >= 2
 """
+AMOUNT_PRICE_MISMATCH_SQL = f"""
+WITH o AS (SELECT feed_date, source_file, line_no, order_id, product_id, quantity, amount
+           FROM ({typed_orders_sql()}) WHERE quantity IS NOT NULL AND amount IS NOT NULL),
+p AS (SELECT product_id, feed_date, source_file, line_no, {SQL_DOUBLE.format(c='price')} AS price
+      FROM product_feed WHERE product_id IS NOT NULL),
+eff AS (SELECT o.*, (SELECT p.price FROM p WHERE p.price IS NOT NULL AND p.product_id = o.product_id
+                     AND p.feed_date <= o.feed_date
+                     ORDER BY p.feed_date DESC, p.source_file DESC, p.line_no DESC LIMIT 1) AS feed_price
+        FROM o),
+priced AS (SELECT e.*, round(coalesce(e.feed_price, d.price)::DECIMAL(28,6) * e.quantity, 2)::DOUBLE AS expected
+           FROM eff e LEFT JOIN dim_product d USING (product_id)
+           WHERE coalesce(e.feed_price, d.price) IS NOT NULL)
+SELECT feed_date, source_file, line_no, order_id, amount, expected FROM priced
+WHERE abs(amount - expected) > 0.005
+"""
