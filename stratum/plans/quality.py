@@ -300,3 +300,17 @@ priced AS (SELECT e.*, round(coalesce(e.feed_price, d.price)::DECIMAL(28,6) * e.
 SELECT feed_date, source_file, line_no, order_id, amount, expected FROM priced
 WHERE abs(amount - expected) > 0.005
 """
+CUSTOMER_DIM_INTEGRITY_SQL = """
+WITH cc AS (SELECT customer_id, count(*) FILTER (WHERE is_current) AS n FROM dim_customer GROUP BY 1),
+ov AS (SELECT DISTINCT a.customer_id FROM dim_customer a JOIN dim_customer b
+         ON a.customer_id = b.customer_id AND a.customer_sk < b.customer_sk
+       WHERE greatest(a.effective_start_date, b.effective_start_date)
+             <= least(coalesce(a.effective_end_date, DATE '9999-12-31'),
+                      coalesce(b.effective_end_date, DATE '9999-12-31')))
+SELECT customer_id, 'current_count' AS rule, n::VARCHAR AS detail FROM cc WHERE n <> 1
+UNION ALL SELECT customer_id, 'overlap', NULL FROM ov
+UNION ALL SELECT DISTINCT customer_id, 'current_has_end', NULL FROM dim_customer
+  WHERE is_current AND effective_end_date IS NOT NULL
+UNION ALL SELECT DISTINCT customer_id, 'end_before_start', NULL FROM dim_customer
+  WHERE effective_end_date < effective_start_date - 1
+"""
