@@ -17,10 +17,7 @@ import base64
 import hashlib
 import heapq
 import os
-import sys
-import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -70,15 +67,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """For each code point: 0 white space, 1 letter, 2 number, 3 other."""
-    kinds = {"L": 1, "N": 2}
-    out = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], 3) for i in range(sys.maxunicode + 1)), np.uint8)
-    out[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = 0
-    return out
-
-
 def split_points(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts of the words of all texts; a word ends where the next one or its text ends.
 
@@ -86,7 +74,7 @@ def split_points(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     if not len(points):
         return np.empty(0, np.int64)
-    kind = _classes()[points]
+    kind = spans.kinds(points)
     edge = np.zeros(len(points) + 1, bool)
     edge[offsets] = True
     edge = edge[:-1]

@@ -7,6 +7,8 @@ found and hashed with a few numpy calls instead of a Python loop over words.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -14,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = (2 << 20) - 1
 _STEP = 0x9E3779B97F4A7C15
 _MIX = 0xBF58476D1CE4E5B9
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -126,7 +128,7 @@ class Memo:
     Once `limit` words are kept, further words are learned again for each block that has them.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self._learn, self._limit = learn, limit
         self._known: dict[str, bytes] = {}
 
@@ -142,9 +144,28 @@ class Memo:
         return spread(found, code, np.dtype("<u4"))
 
 
-def code_points(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
-    """All texts joined, their code points, and where each text starts and the last one ends. Null is empty."""
-    text = flat(texts)[0].tobytes().decode()
+SPACE, LETTER, NUMBER, OTHER = range(4)
+
+
+@lru_cache(maxsize=1)
+def _kind_table() -> np.ndarray:
+    names = {"L": LETTER, "N": NUMBER}
+    out = np.fromiter((names.get(unicodedata.category(chr(i))[0], OTHER) for i in range(sys.maxunicode + 1)), np.uint8)
+    out[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
+    return out
+
+
+def kinds(points: np.ndarray) -> np.ndarray:
+    """Kind of each code point: white space, letter, number or other."""
+    return _kind_table()[points]
+
+
+def code_points(texts: pa.Array, lower: bool = False) -> tuple[str, np.ndarray, np.ndarray]:
+    """All texts joined, their code points, and where each text starts and the last one ends. Null is empty.
+
+    lower: turn ASCII capitals into small letters."""
+    data = flat(texts)[0].tobytes()
+    text = (data.lower() if lower else data).decode()
     lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
     return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
 

@@ -20,6 +20,7 @@ import hashlib
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -124,19 +125,36 @@ def _memo(key: str, vocabulary: Broadcast) -> spans.Memo:
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         _memos.clear()
-        _memos[key] = spans.Memo(lambda words: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(
+        _memos[key] = spans.Memo(lambda words: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(
             words, add_special_tokens=False)])
     return _memos[key]
 
 
+# ASCII marks that neither join a contraction nor take a combining character
+_MARKS = np.isin(np.arange(128), [ord(x) for x in '!"#$%&()*+,-./:;?@[\\]^_`{|}~'])
+
+
+def word_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of pieces that can be encoded apart: words between white space, cut again
+    where a letter meets an ASCII mark."""
+    starts, ends = spans.runs((points > 32) | (points < 9) | ((points > 13) & (points < 32)), offsets)
+    letter = (spans.kinds(points) == spans.LETTER) & (points != 0x130)  # whose small form ends in a combining dot
+    mark = (points < 128) & _MARKS[np.minimum(points, 127)]
+    cut = np.zeros(len(points) + 1, bool)
+    cut[1:-1] = letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+    cut[starts] = cut[ends] = False
+    cuts = np.flatnonzero(cut)
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+
 def encode(texts: pa.Array, memo: spans.Memo, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each followed by end_id, and where each text's ids start and the last ones end.
 
-    No token of this kind of vocabulary holds white space, so words between white space are
-    encoded apart, each distinct one once.
+    This kind of vocabulary ignores case and has no token across white space or between letters
+    and marks, so each distinct piece is encoded once.
     """
-    text, points, offsets = spans.code_points(texts)
-    starts, ends = spans.runs((points > 32) | (points < 9) | ((points > 13) & (points < 32)), offsets)
+    text, points, offsets = spans.code_points(texts, lower=True)
+    starts, ends = word_spans(points, offsets)
     ids, sizes = memo.ids(text, points, starts, ends)
     before = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
     return np.insert(ids, before[1:], end_id), before + np.arange(len(before))
