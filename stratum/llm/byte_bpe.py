@@ -228,8 +228,8 @@ def _shared(docs: DataFrame, ranks: dict[bytes, int]) -> tuple[str, Broadcast]:
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
                      decoded: str | None = None) -> DataFrame:
     """The rows with a binary column of token ids; with `decoded`, also the bytes that these ids decode to."""
-    fields = [T.StructField(ids, T.BinaryType())] + [T.StructField(decoded, T.BinaryType())] * bool(decoded)
-    names = [f.name for f in fields]
+    names = [ids, decoded] if decoded else [ids]
+    fields = [T.StructField(name, T.BinaryType()) for name in names]
     kept = docs.drop(*names)
     shared = _shared(docs, ranks)
 
