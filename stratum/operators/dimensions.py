@@ -60,11 +60,12 @@ def scd1_upsert(target: DataFrame, source: DataFrame, key: str, sk: str, values:
     `source` must hold one row per key (see latest_per_key).
     """
     src = source.select(key, *[F.col(c).alias(f"_src_{c}") for c in values], F.lit(True).alias("_matched"))
-    merged = target.withColumn("_in_target", F.lit(True)).join(src, key, "full_outer")
-    existing = merged.where(F.col("_in_target").isNotNull()).select(
+    existing = target.join(src, key, "left").select(
         sk, key,
         *[F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in values])
-    new_rows = merged.where(F.col("_in_target").isNull()).select(key, *[F.col(f"_src_{c}").alias(c) for c in values])
+    # only the target's keys that the source has are needed to tell which source rows are new
+    held = target.select(key).join(src.select(key), key, "left_semi")
+    new_rows = source.select(key, *values).join(held, key, "left_anti")
     keyed = assign_surrogate_keys(new_rows, sk, [key] + values, start_after=max_key(target, sk))
     return existing.unionByName(keyed.select(sk, key, *values)).select(*target.columns)
 

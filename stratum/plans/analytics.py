@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.components import connected_components
 from stratum.functions.calendar import date_attributes, date_key
 from stratum.functions.money import cents, exact_sum
 from stratum.functions.typing import strict_date
@@ -248,36 +249,25 @@ def frequent_products(spark: SparkSession, source_dir: str, share: float = 0.01)
 
 # ---------------------------------------------------------------- households, segments, forecast
 
-def households_by_shared_email(spark: SparkSession, source_dir: str, max_rounds: int = 64) -> DataFrame:
+def households_by_shared_email(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers linked through shared e-mail addresses (trimmed, lower-cased), grouped into households.
 
-    Connected components by min-label propagation over the customer-email
-    bipartite graph: each round, every e-mail takes the smallest label of its
-    customers and every customer the smallest label of its e-mails. Rounds
-    continue until no label changes; lineage is cut by a checkpoint each round.
+    Each customer is linked to the smallest customer id with the same address; households are the
+    connected components of these links, however long a chain of addresses is.
     """
-    from stratum.session import checkpoint_root
-    checkpoint_root(spark)
     t = Tables(spark, source_dir)
     norm = F.lower(F.trim(F.col("email")))
-    edges = (t["dim_customer"].select("customer_id", norm.alias("e"))
-             .unionByName(t["customer_feed"].select("customer_id", norm.alias("e")))
-             .where(F.col("customer_id").isNotNull() & F.col("e").isNotNull() & (F.col("e") != ""))
-             .distinct().checkpoint())
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "customer_id").groupBy("e").agg(F.min("label").alias("el"))
-        proposed = (edges.join(email_label, "e").groupBy("customer_id").agg(F.min("el").alias("new"))
-                    .join(labels, "customer_id")
-                    .select("customer_id", F.least("label", "new").alias("label"),
-                            (F.col("new") < F.col("label")).alias("_moved")))
-        proposed = proposed.checkpoint()
-        moved = proposed.where("_moved").limit(1).count()
-        labels = proposed.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("household_id"), "size")
+    owners = (t["dim_customer"].select("customer_id", norm.alias("e"))
+              .unionByName(t["customer_feed"].select("customer_id", norm.alias("e")))
+              .where(F.col("customer_id").isNotNull() & F.col("e").isNotNull() & (F.col("e") != ""))
+              .distinct())
+    links = owners.join(owners.groupBy("e").agg(F.min("customer_id").alias("first")), "e")
+    households = connected_components(links, "first", "customer_id")
+    # the smallest member has no row of its own
+    members = households.unionByName(households.select(F.col("component").alias("node"), "component").distinct())
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select(F.col("node").alias("customer_id"),
+                                                   F.col("component").alias("household_id"), "size")
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 4, as_of="2026-09-30",
@@ -296,36 +286,38 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4, as_of="2
                                           F.col("segment").cast("int").alias("segment"))
 
 
-def category_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 7,
-                              history_days: int = 56) -> DataFrame:
-    """Next week's daily revenue per category: a least-squares trend over the recent history
-    times a day-of-week factor, both computed with plain aggregates per category."""
+def category_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Next week's daily revenue per category: a least-squares trend over the whole history times a
+    day-of-week factor. Days without sales count as zero; products without a category are one category."""
     t = Tables(spark, source_dir)
     per_key = t["fact_orders"].groupBy("date_sk", "product_sk").agg(exact_sum("total_amount").alias("_rev"))
     daily = (per_key.join(t["dim_date"].select("date_sk", "full_date"), "date_sk")
              .join(t["dim_product"].select("product_sk", "category"), "product_sk")
              .groupBy("category", "full_date").agg(F.sum("_rev").cast("double").alias("y")))
-    last = daily.select(F.max("full_date")).scalar()
-    recent = daily.where(F.col("full_date") > F.date_sub(last, history_days)).withColumn(
-        "x", F.datediff("full_date", last).cast("double"))
-    fit = recent.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.select("category", slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"))
-    trend = F.col("a") + F.col("b") * F.col("x")
-    seasonal = (recent.join(fit, "category").withColumn("dow", F.dayofweek("full_date"))
-                .groupBy("category", "dow").agg(
-                    F.when(F.sum(trend) > 0, F.sum("y") / F.sum(trend)).otherwise(1.0).alias("factor")))
-    future = fit.select("category", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h")) \
-        .withColumn("forecast_date", F.date_add(last, F.col("h"))).withColumn("x", F.col("h").cast("double"))
-    return (future.withColumn("dow", F.dayofweek("forecast_date"))
-            .join(seasonal, ["category", "dow"], "left")
-            .select("category", "forecast_date",
-                    F.round(F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)), 2)
-                    .alias("revenue_forecast")))
-
+    first, last = daily.select(F.min("full_date"), F.max("full_date")).first()
+    n = (last - first).days + 1 if last else 1
+    x = F.datediff("full_date", F.lit(last)).cast("double")
+    # the days are x = 1 - n to 0, whether or not a category sold anything
+    sx, sxx = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    denom = n * sxx - sx * sx
+    by_weekday = daily.groupBy("category", F.dayofweek("full_date").alias("dow")).agg(
+        F.sum("y").alias("y"), F.sum(x * F.col("y")).alias("xy"))
+    fit = by_weekday.groupBy("category").agg(
+        F.sum("y").alias("sy"), F.sum("xy").alias("sxy"),
+        F.map_from_entries(F.collect_list(F.struct("dow", "y"))).alias("sold"))
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom) if denom else F.lit(0.0)
+    fit = fit.select("category", "sold", slope.alias("b"), ((F.col("sy") - slope * F.lit(sx)) / F.lit(n)).alias("a"))
+    future = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h")) \
+        .withColumn("forecast_date", F.date_add(F.lit(last), F.col("h")))
+    # past days of the same weekday: the latest is h - 7 * ceil(h / 7), then every seventh
+    latest = F.col("h") - 7 * F.ceil(F.col("h") / 7)
+    days = F.greatest(F.floor((latest + n - 1) / 7) + 1, F.lit(0))
+    expected = days * F.col("a") + F.col("b") * (days * latest - 7 * days * (days - 1) / 2)
+    sold = F.coalesce(F.try_element_at("sold", F.dayofweek("forecast_date")), F.lit(0.0))
+    factor = F.when(expected > 0, sold / expected).otherwise(1.0)
+    trend = F.col("a") + F.col("b") * F.col("h")
+    return future.select("category", "forecast_date",
+                         F.round(F.greatest(trend * factor, F.lit(0.0)), 2).alias("revenue_forecast"))
 
 
 # Reference SQL (DuckDB) over the given tables.

@@ -139,13 +139,13 @@ def drop_reasons(staged_orders: DataFrame, staged_customers: DataFrame, dim_cust
     flagged = (staged_orders.join(products, "product_id", "left")
                .join(current, "customer_id", "left")
                .join(batch, "customer_id", "left"))
-    reason = (F.when(F.col("order_id").isNull(), "no_order_id")
-              .when(F.col("order_date").isNull(), "no_order_date")
+    reason = (F.when(F.col("order_date").isNull(), "no_order_date")
               .when(F.col("_product").isNull(), "unknown_product")
               .when(F.col("_current").isNull(), "no_current_customer")
               .when(F.col("_in_batch").isNull(), "customer_not_in_batch")
               .when(~F.col("_has_city"), "no_city")
-              .when(~F.col("_has_location"), "unknown_location"))
+              .when(~F.col("_has_location"), "unknown_location")
+              .when(F.col("order_id").isNull(), "no_order_id"))
     return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("order_id", "customer_id", "product_id", "reason"))
 

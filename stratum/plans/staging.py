@@ -137,8 +137,10 @@ def land_feed_raw(spark: SparkSession, source_dir: str, feed: str = "orders", fe
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    """Raw records of all three feeds for one day, tagged with the feed name."""
+    """Raw records of all three feeds for one day, tagged with the feed name; fails if a feed has no file."""
     day = FeedDay(Tables(spark, source_dir), feed_day)
+    for feed in FEED_COLUMNS:
+        require_files(day.lines(feed), feed, day.day)
     parts = [day.raw(f).select(F.lit(f).alias("feed"), "source_file", "line_no", "raw_data") for f in FEED_COLUMNS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -176,13 +178,13 @@ def write_staged_orders_all_days(spark: SparkSession, source_dir: str, out_dir:
 
 
 def feed_csv_roundtrip(spark: SparkSession, source_dir: str, feed_day=None, out_dir: str | None = None) -> DataFrame:
-    """Write one day's customer feed lines as headered CSV and read them back as text rows."""
+    """Write one day's customer feed lines as headered CSV, replacing those of an earlier run in out_dir,
+    and read them back as text rows."""
     from stratum.session import new_work_dir
     from stratum.sources.csv_files import read_csv, write_csv
     cols = FEED_COLUMNS["customers"]
     path = out_dir or f"{new_work_dir(spark, 'csv')}/customers"
-    write_csv(FeedDay(Tables(spark, source_dir), feed_day).lines("customers"), path, cols,
-              mode="overwrite" if out_dir is None else "errorifexists")
+    write_csv(FeedDay(Tables(spark, source_dir), feed_day).lines("customers"), path, cols, mode="overwrite")
     return read_csv(spark, path, cols)
 
 

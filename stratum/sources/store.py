@@ -50,7 +50,9 @@ class Warehouse:
     def _load_manifest(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return [r.asDict() for r in rows]
 

@@ -4,10 +4,11 @@ Files carry the delivered lines (feed_date, source_file, line_no and the CSV
 fields as text). Every job keeps its progress in a checkpoint folder, so a
 restart resumes after the last committed micro-batch.
 
-Running results (totals, latest versions) are kept in Spark's state store and
-emitted in update mode. The sink is a change log partitioned by batch id:
-a retried batch replaces only its own partition, so each batch counts once,
-and the current result is, per key, the row of the latest batch.
+The sink of running results is a change log partitioned by batch id: a retried
+batch replaces only its own partition, so each batch counts once, and the
+current result is, per key, the row of the latest batch. Totals keep the
+delivered lines too and count a feed day anew whenever lines of it arrive, so a
+file may come at any time, and in several copies, without loss or double count.
 """
 
 from __future__ import annotations
@@ -77,11 +78,23 @@ def _typed_lines(stream: DataFrame) -> DataFrame:
     return typed_fields(stream, "orders")
 
 
-def _dedup_lines(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop repeated (source_file, line_no) lines; state is kept for `delay` of feed time."""
-    return (stream.withColumn("_arrival", F.col("feed_date").cast("timestamp"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["source_file", "line_no"]))
+def _recount_days(out_dir: str, columns: list[str], count):
+    """Batch writer: keep the batch's lines, then write count(distinct lines) of every feed day in the batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = ["feed_date", "source_file", "line_no", *columns]
+        batch = batch.select(*lines)
+        _change_log_writer(f"{out_dir}/lines")(batch, batch_id)
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        kept = batch.sparkSession.read.schema(schema).parquet(f"{out_dir}/lines")
+        days = [r.feed_date for r in kept.where(F.col("batch_id") == batch_id).select("feed_date").distinct().collect()]
+        touched = kept.where(F.col("feed_date").isin(days) & (F.col("batch_id") <= batch_id))
+        _change_log_writer(f"{out_dir}/totals")(count(touched.dropDuplicates(["feed_date", "source_file", "line_no"])), batch_id)
+    return write
+
+
+def _totals(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
+                                    F.sum(exact("amount")).cast("decimal(38,6)").alias("_amount"))
 
 
 STATUS_TOTALS_SCHEMA = T.StructType([
@@ -90,19 +103,18 @@ STATUS_TOTALS_SCHEMA = T.StructType([
 
 
 def stream_status_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = None, dedup_delay: str = "3 days") -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line count and amount per (feed_date, status) over distinct delivered lines."""
     apply_job_conf(spark)
-    lines = _dedup_lines(_typed_lines(line_stream(spark, landing_dir, "orders", max_files_per_trigger)), dedup_delay)
-    totals = lines.groupBy("feed_date", "status").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(exact("amount")).cast("decimal(38,6)").alias("_amount"))
-    _run(totals.writeStream.outputMode("update").foreachBatch(_change_log_writer(out_dir)), checkpoint_dir)
-    return read_change_log(spark, out_dir, ["feed_date", "status"], STATUS_TOTALS_SCHEMA).select(
+    lines = _typed_lines(line_stream(spark, landing_dir, "orders", max_files_per_trigger))
+    count = lambda rows: _totals(rows, "feed_date", "status")
+    _run(lines.writeStream.foreachBatch(_recount_days(out_dir, ["status", "amount"], count)), checkpoint_dir)
+    return read_change_log(spark, f"{out_dir}/totals", ["feed_date", "status"], STATUS_TOTALS_SCHEMA).select(
         "feed_date", "status", "lines", cents("_amount").alias("amount"))
 
 
 ORDER_DAY_SCHEMA = T.StructType([
-    T.StructField("order_date", T.DateType()), T.StructField("lines", T.LongType()),
+    T.StructField("feed_date", T.DateType()), T.StructField("order_date", T.DateType()), T.StructField("lines", T.LongType()),
     T.StructField("_amount", T.DecimalType(38, 6))])
 
 
@@ -110,24 +122,17 @@ def stream_revenue_by_order_day(spark: SparkSession, landing_dir: str, out_dir:
                                 lateness_days: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per order date, counting lines that arrive at most `lateness_days` after their order date.
 
-    The lateness rule compares each line's order date with its own feed day,
-    so the result does not depend on how files are grouped into batches. The
-    watermark on order time is as wide as the allowed lateness: a line that
-    counts can never be older than it, so state for dates beyond it is dropped
-    without losing a counted line.
+    The lateness rule compares each line's order date with its own feed day, so the result does not
+    depend on when files arrive or how they are grouped into batches.
     """
     apply_job_conf(spark)
     lines = _typed_lines(line_stream(spark, landing_dir, "orders", max_files_per_trigger))
-    counted = (lines.where(F.col("order_date").isNotNull()
-                           & (F.col("order_date") <= F.col("feed_date"))
-                           & (F.col("order_date") >= F.date_sub("feed_date", lateness_days)))
-               .withColumn("_event", F.col("order_date").cast("timestamp"))
-               .withWatermark("_event", f"{lateness_days + 1} days")
-               .dropDuplicatesWithinWatermark(["source_file", "line_no"]))
-    per_day = counted.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(exact("amount")).cast("decimal(38,6)").alias("_amount"))
-    _run(per_day.writeStream.outputMode("update").foreachBatch(_change_log_writer(out_dir)), checkpoint_dir)
-    return read_change_log(spark, out_dir, ["order_date"], ORDER_DAY_SCHEMA).select(
+    counted = lines.where((F.col("order_date") <= F.col("feed_date"))
+                          & (F.col("order_date") >= F.date_sub("feed_date", lateness_days)))
+    count = lambda rows: _totals(rows, "feed_date", "order_date")
+    _run(counted.writeStream.foreachBatch(_recount_days(out_dir, ["order_date", "amount"], count)), checkpoint_dir)
+    per_day = read_change_log(spark, f"{out_dir}/totals", ["feed_date", "order_date"], ORDER_DAY_SCHEMA)
+    return per_day.groupBy("order_date").agg(F.sum("lines").alias("lines"), F.sum("_amount").alias("_amount")).select(
         "order_date", "lines", cents("_amount").alias("amount"))
 
 

@@ -88,3 +88,19 @@ def test_revenue_by_order_day_respects_lateness(spark):
     assert got == {dt.date(2026, 10, 1): (3, 30.0), dt.date(2026, 10, 2): (1, 30.5),
                    dt.date(2026, 9, 1): (1, 20.0)}
     assert os.path.isdir(f"{root}/ck")
+
+
+def test_late_files_and_late_copies_count_once(spark):
+    root = tempfile.mkdtemp(prefix="stratum-stream-")
+    rows = _order_rows()
+    landing = f"{root}/landing"
+    _land(spark, rows, landing, DAYS[1:])
+    orders.stream_status_totals(spark, landing, f"{root}/t", f"{root}/ck")
+    _land(spark, rows, landing, DAYS[:1])
+    orders.stream_status_totals(spark, landing, f"{root}/t", f"{root}/ck")
+    _land(spark, rows, landing, DAYS)
+    late = orders.stream_status_totals(spark, landing, f"{root}/t", f"{root}/ck")
+    at_once = orders.stream_status_totals(spark, landing, f"{root}/t2", f"{root}/ck2")
+    assert sorted(late.collect(), key=str) == sorted(at_once.collect(), key=str)
+    distinct = {(r[0], r[1], r[2]) for r in rows}
+    assert sum(r.lines for r in late.collect()) == len(distinct)
