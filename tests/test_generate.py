@@ -12,19 +12,21 @@ from stratum.sources.tables import Tables
 from tables import write_tables
 
 DAY = dt.date(2026, 10, 1)
+CITIES = ["Velnagar", "Sorath", "Koyalpet"]
+CATEGORIES = ["Audio", "Garden"]
 
 
 def test_generation_does_not_depend_on_partitions(spark):
-    a = generate.customers(spark, 200, seed=3).collect()
-    b = generate.customers(spark, 200, seed=3).repartition(7).collect()
+    a = generate.customers(spark, 200, CITIES, seed=3).collect()
+    b = generate.customers(spark, 200, CITIES, seed=3).repartition(7).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
 def test_domains(spark):
-    c = generate.customers(spark, 300, seed=5)
-    p = generate.products(spark, 50, seed=5)
+    c = generate.customers(spark, 300, CITIES, seed=5)
+    p = generate.products(spark, 50, CATEGORIES, seed=5)
     o = generate.orders(spark, c, p, 1000, seed=5)
-    assert {r.city for r in c.select("city").distinct().collect()} <= set(generate.CITIES)
+    assert {r.city for r in c.select("city").distinct().collect()} <= set(CITIES)
     dates = c.select(F.min(F.col("signup_date").cast("date")), F.max(F.col("signup_date").cast("date"))).first()
     assert dates[0] >= DAY - dt.timedelta(730) and dates[1] <= DAY
     prices = [float(r.price) for r in p.collect()]
@@ -37,8 +39,8 @@ def test_domains(spark):
 
 
 def test_acceptance_counts_of_one_run(spark, scratch):
-    c = generate.customers(spark, 300, seed=11, as_of=DAY)
-    p = generate.products(spark, 50, seed=11)
+    c = generate.customers(spark, 300, CITIES, seed=11, as_of=DAY)
+    p = generate.products(spark, 50, CATEGORIES, seed=11)
     o = generate.orders(spark, c, p, 1000, seed=11, as_of=DAY)
     feeds = {
         "customer_feed": generate.as_feed_lines(c, DAY, "customers", FEED_COLUMNS["customers"]).collect(),
