@@ -10,7 +10,9 @@ sets is at least 75 % of the union; groups are the connected components of these
 3. Signatures are compared batch by batch; a pair goes as soon as the chance that it is similar
    enough, given the matches so far, is under MISS. Survivors are verified on their full sets.
 4. Buckets whose nodes are still in different groups then compare all nodes across groups, so no
-   link between groups that share a bucket is left out.
+   link between groups that share a bucket is left out. They are cut into tiles: each task compares
+   the signatures of one tile as a matrix, then the full sets of the nodes that still have a possible
+   partner, and returns only which groups meet. Pairs never become rows.
 
 A pair at the threshold shares no bucket with a chance of (1 - 0.75 ** 5) ** 40 = 0.00002.
 Rows that share an id count as one document.
@@ -35,6 +37,7 @@ PERCENT = 75
 BANDS, ROWS = 40, 5
 MISS = 1e-6
 BATCH = 40  # signature places compared at a time
+TILE_NODES, TILE_SHINGLES = 512, 1 << 20  # a bucket is cut into parts of about this size; a tile holds two
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _ADDED = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32)
@@ -141,6 +144,89 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         confirm, "a long, b long")
 
 
+def tiles(members: DataFrame) -> DataFrame:
+    """The rows of each bucket with a tile number; any two rows of a bucket meet in at least one tile.
+
+    A bucket of n parts has a tile for every two parts, so each of its rows is in n tiles.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count("*") / TILE_NODES, F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    return members.join(sizes, "bucket").select(*members.columns, "parts", part.alias("part"), other).select(
+        *members.columns, (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"))
+
+
+def _possible(tile: pa.Table) -> np.ndarray:
+    """Matrix of the pairs of a tile's rows that are in different groups and near enough in size for a link."""
+    size, group = (tile[x].to_numpy() for x in ("n_shingles", "component"))
+    return (group[:, None] != group) & (np.minimum.outer(size, size) * 100 >= np.maximum.outer(size, size) * PERCENT)
+
+
+def open_members(tiled: DataFrame) -> DataFrame:
+    """The rows of each tile whose signature leaves a chance of a link to another group in it."""
+    steps = [(n, least_matches(n)) for n in range(BATCH, BANDS * ROWS + 1, BATCH)]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        signs = spans.flat(tile["signature"].combine_chunks())[0].reshape(-1, BANDS * ROWS)
+        a, b = np.nonzero(np.triu(_possible(tile)))
+        matches = np.zeros(len(a), np.int64)
+        for n, least in steps:
+            for i in range(0, len(a), 1 << 16):
+                part = slice(i, i + (1 << 16))
+                matches[part] += (signs[a[part], n - BATCH:n] == signs[b[part], n - BATCH:n]).sum(axis=1)
+            left = matches >= least
+            a, b, matches = a[left], b[left], matches[left]
+        return tile.drop_columns(["signature"]).take(pa.array(np.union1d(a, b)))
+
+    return tiled.groupBy("bucket", "tile").applyInArrow(
+        compare, "bucket long, doc_id long, n_shingles long, component long, tile long")
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Matrix of the intersection sizes of all sets, by matrix products over a few thousand shingles at a time."""
+    shingles, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    column = (np.cumsum(times > 1) - 1)[code]
+    often = times[code] > 1  # a shingle of one set only is in no intersection
+    row, column = row[often], column[often]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out, step = np.zeros((len(sets), len(sets)), np.int64), 4096
+    for first in range(0, int((times > 1).sum()), step):
+        start, end = np.searchsorted(column, [first, first + step])
+        has = np.zeros((len(sets), step), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        out += (has @ has.T).astype(np.int64)
+    return out
+
+
+def meeting_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Groups a, b that links between the full sets of a tile's rows join."""
+    def sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in spans.blocks(batches, "text"):
+            sets = pa.array([x.tobytes() for x in shingle_sets(block["text"])], pa.binary())
+            yield pa.RecordBatch.from_arrays([block["doc_id"], sets], ["doc_id", "shingles"])
+
+    def join(tile: pa.Table) -> pa.Table:
+        size, group = (tile[x].to_numpy() for x in ("n_shingles", "component"))
+        shared = shared_shingles([np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]])
+        linked = _possible(tile) & (100 * shared >= PERCENT * (size[:, None] + size - shared))
+        linked |= group[:, None] == group
+        lowest = group
+        while True:
+            lower = np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
+            if np.array_equal(lower, lowest):
+                break
+            lowest = lower
+        met = np.unique(np.stack([lowest, group])[:, lowest != group], axis=1)
+        return pa.table({"a": met[0], "b": met[1]})
+
+    wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = wanted.select("doc_id", "text").mapInArrow(sets_of, "doc_id long, shingles binary")
+    return members.join(sets, "doc_id").groupBy("bucket", "tile").applyInArrow(join, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id of its group) and kept.
 
@@ -176,13 +262,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     labelled = shared.join(groups, shared.doc_id == groups.node, "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = stored(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), "open-buckets")
-    x, y = open_.alias("x"), open_.alias("y")
-    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & near_size(F.col("x.n_shingles"), F.col("y.n_shingles")))
-    across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = stored(verify(prune(across, signed), texts), "more-links")
+    mixed = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+    members = stored(open_members(tiles(mixed).join(signed.select("doc_id", "signature"), "doc_id").select(
+        "bucket", "doc_id", "n_shingles", "component", "tile", "signature")), "open-members")
+    more = stored(meeting_groups(members, texts), "meeting-groups")
 
     groups = connected_components(links.unionByName(more))
     sets = sets.join(groups, sets.node == groups.node, "left").select(

@@ -81,7 +81,14 @@ def test_exact_duplicates_keep_the_largest_id(spark, corpus):
         assert found[doc_id]["kept"] == (doc_id == max(same))
 
 
-def test_near_duplicates_equal_brute_force(spark, corpus):
+def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_NODES", 16)  # so that the group below takes several tiles
+    rng = random.Random(6)
+    copied = sentence(rng, 140).split()
+    edited = [[f"new{i}" if j in places else word for j, word in enumerate(copied)]
+              for i in range(90) for places in [rng.sample(range(140), rng.randint(1, 9))]]
+    corpus = corpus + [(100 + i, " ".join(words), "edited") for i, words in enumerate(edited)]
+
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
