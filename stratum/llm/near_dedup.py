@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import spans
+from stratum.llm.tiles import tiles
 from stratum.operators.components import connected_components
 from stratum.session import new_work_dir
 
@@ -144,19 +145,6 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         confirm, "a long, b long")
 
 
-def tiles(members: DataFrame) -> DataFrame:
-    """The rows of each bucket with a tile number; any two rows of a bucket meet in at least one tile.
-
-    A bucket of n parts has a tile for every two parts, so each of its rows is in n tiles.
-    """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.greatest(
-        F.count("*") / TILE_NODES, F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    return members.join(sizes, "bucket").select(*members.columns, "parts", part.alias("part"), other).select(
-        *members.columns, (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"))
-
-
 def _possible(tile: pa.Table) -> np.ndarray:
     """Matrix of the pairs of a tile's rows that are in different groups and near enough in size for a link."""
     size, group = (tile[x].to_numpy() for x in ("n_shingles", "component"))
@@ -263,7 +251,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
-    members = stored(open_members(tiles(mixed).join(signed.select("doc_id", "signature"), "doc_id").select(
+    parts = F.greatest(F.count("*") / TILE_NODES, F.sum("n_shingles") / TILE_SHINGLES)
+    members = stored(open_members(tiles(mixed, "bucket", "doc_id", parts).join(signed.select("doc_id", "signature"), "doc_id").select(
         "bucket", "doc_id", "n_shingles", "component", "tile", "signature")), "open-members")
     more = stored(meeting_groups(members, texts), "meeting-groups")
 

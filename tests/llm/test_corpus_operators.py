@@ -114,6 +114,20 @@ def test_lines_near_an_earlier_line_go(spark):
     assert found == {1: (rows[0][1], 0), 2: (f"short\n{c}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("end", 1)}
 
 
+def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
+    rng = random.Random(9)
+    line = sentence(rng, 12)[:60]
+    lines = []
+    for _ in range(120):  # all share one half; some are within one edit of an earlier one
+        places = rng.sample(range(31, 34), rng.randint(1, 3))
+        lines.append("".join(rng.choice("XYZ") if i in places else letter for i, letter in enumerate(line)))
+    near = lambda a, b: sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+    want = [int(any(near(a, b) for a in lines[:i])) for i, b in enumerate(lines)]
+    found = line_dedup.drop_repeated_lines(frame(spark, [(i, text, "x") for i, text in enumerate(lines)]))
+    assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
+
+
 def test_edit_distance_and_segments_miss_no_pair():
     rng = random.Random(3)
 
