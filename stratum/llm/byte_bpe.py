@@ -198,14 +198,14 @@ class Codec:
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(tokens))[:len(starts)]
         first, code = spans.distinct(tokens, starts, ends)
-        parts = [tokens[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        lengths = np.array([len(part) // 4 for part in parts], np.int64)
-        found = self._query(DECODE_SQL, "tokens", part=np.repeat(np.arange(len(parts)), lengths),
-                            pos=spans.ranges(np.zeros(len(parts), np.int64), lengths),
-                            token=np.frombuffer(b"".join(parts), "<u4").astype(np.int64))
-        out, sizes = spans.spread(found["bytes"].to_pylist(), code, np.dtype(np.uint8))
+        lengths = (ends - starts)[first]
+        found = self._query(DECODE_SQL, "tokens", part=np.repeat(np.arange(len(first)), lengths),
+                            pos=spans.ranges(np.zeros(len(first), np.int64), lengths),
+                            token=tokens[spans.ranges(starts[first], lengths)].astype(np.int64))
+        out, at = spans.flat(found["bytes"].combine_chunks())
+        sizes = np.diff(at)[code]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        return spans.column_of(out, before[np.searchsorted(starts, offsets)])
+        return spans.column_of(out[spans.ranges(at[:-1][code], sizes)], before[np.searchsorted(starts, offsets)])
 
 
 _codecs: dict[str, Codec] = {}
