@@ -99,6 +99,11 @@ class Hasher:
         sums = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
         return mix(sums + (ends - starts).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hashes of all spans of `size` values, by start."""
+        count = max(len(self._sums) - size, 0)
+        return mix((self._sums[size:] - self._sums[:count]) * self._inverse[:count] + np.uint64(size))
+
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions starts[0], starts[0] + 1, ... of every span, one span after the other."""

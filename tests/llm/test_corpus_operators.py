@@ -124,10 +124,23 @@ def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch):
         lines.append("".join(rng.choice("XYZ") if i in places else letter for i, letter in enumerate(line)))
     near = lambda a, b: sum(x != y for x, y in zip(a, b, strict=True)) <= 1
     want = [int(any(near(a, b) for a in lines[:i])) for i, b in enumerate(lines)]
-    found = line_dedup.drop_repeated_lines(frame(spark, [(i, text, "x") for i, text in enumerate(lines)]))
+    found = line_dedup.drop_repeated_lines(frame(spark, [(i, text, "x") for i, text in enumerate(lines)]), chars_per_edit=60)
     assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
 
 
+def test_lines_with_a_changed_word_go(spark):
+    rng = random.Random(10)
+    rows = []
+    for _ in range(40):
+        words = sentence(rng, rng.randint(16, 90)).split()
+        near = words.copy()
+        near[rng.randrange(len(words))] = "other"  # at most 7 edits in more than 70 characters
+        far = ["quite" if i % 2 else word for i, word in enumerate(words)]
+        rows += [(len(rows) + i, " ".join(line), "x") for i, line in enumerate((words, near, far))]
+    found = line_dedup.drop_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["n_removed"] for row in found] == [0, 1, 0] * 40
+
+
 def test_edit_distance_and_segments_miss_no_pair():
     rng = random.Random(3)
 
