@@ -128,6 +128,13 @@ def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch):
     assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Released under the MIT License.\nThe end\nSee the notes below", "x"),
+            (2, "Released under the MIT License.\nThe end\nSee the notes above", "x")]
+    found = line_dedup.drop_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == [rows[0][1], "The end\nSee the notes above"]
+
+
 def test_lines_with_a_changed_word_go(spark):
     rng = random.Random(10)
     rows = []
