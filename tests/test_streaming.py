@@ -4,10 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stratum.plans import history
-from stratum.streaming import orders
+from stratum.plans.staging import land_raw
+from stratum.sources.tables import Tables
+from stratum.streaming import loads, orders
 from tables import SCHEMAS, write_tables
 
 DAYS = [dt.date(2026, 10, 1), dt.date(2026, 10, 2), dt.date(2026, 10, 3)]
@@ -104,3 +108,18 @@ def test_late_files_and_late_copies_count_once(spark):
     assert sorted(late.collect(), key=str) == sorted(at_once.collect(), key=str)
     distinct = {(r[0], r[1], r[2]) for r in rows}
     assert sum(r.lines for r in late.collect()) == len(distinct)
+
+
+def test_further_lines_of_a_committed_day_stop_the_stream(spark, data_dir):
+    root, folder = tempfile.mkdtemp(prefix="stratum-stream-"), f"{data_dir}/sf0.001"
+    feed = Tables(spark, folder)["customer_feed"]
+    day = feed.agg(F.min("feed_date")).first()[0]
+    lines = land_raw(feed.where(F.col("feed_date") == F.lit(day)), "customers").select(F.lit("customers").alias("feed"), "*")
+    load = lambda ck: loads.stream_customer_changes(spark, f"{root}/landing", f"{root}/wh", folder, f"{root}/events", ck,
+                                                    max_files_per_trigger=1)
+    lines.where("line_no % 2 = 0").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    events = load(f"{root}/ck").count()
+    assert load(f"{root}/ck_again").count() == events  # the same lines again change nothing
+    lines.where("line_no % 2 = 1").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    with pytest.raises(StreamingQueryException, match="further lines"):
+        load(f"{root}/ck")
