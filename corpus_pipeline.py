@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from stratum.llm import byte_bpe, decontamination, line_dedup, near_dedup, toxicity
 from stratum.session import new_work_dir
 
+#: Matches a text with a line long enough for line_dedup to compare, by characters or by words.
+COMPARED_LINE = rf"(?U)[^\n]{{{line_dedup.LEAST_CHARS}}}|(\S+[^\S\n]+){{{line_dedup.LEAST_WORDS - 1}}}\S"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose expected severity is under the rejection threshold."""
@@ -23,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without lines seen earlier; one of which nothing is left goes."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_removed = 0 OR trim(text) <> ''")
+    """Documents without lines seen earlier; one of which only lines too short to compare are left goes."""
+    kept = line_dedup.drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(COMPARED_LINE))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

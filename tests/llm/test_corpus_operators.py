@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from stratum.llm import (byte_bpe, decontamination, exact_dedup, language_id, line_dedup, main_text, near_dedup, spans,
                          token_files, toxicity, warc)
 
@@ -135,6 +136,13 @@ def test_short_lines_go_only_if_equal(spark):
     assert [row["text"] for row in found] == [rows[0][1], "The end\nSee the notes above"]
 
 
+def test_copies_leave_no_stub_of_short_lines(spark):
+    texts = ["Notes\nReleased under the MIT License.\nThe end"] * 2 + ["The end", "Released under the MIT License.\nOne new line"]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [(row["doc_id"], row["text"]) for row in found] == [(0, texts[0]), (2, "The end"), (3, "One new line")]
+
+
 def test_lines_with_a_changed_word_go(spark):
     rng = random.Random(10)
     rows = []
