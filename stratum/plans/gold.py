@@ -102,22 +102,28 @@ def resolve_keys(staged_orders: DataFrame, staged_customers: DataFrame, dim_cust
                     "location_sk", "quantity", F.col("amount").alias("total_amount"), "status"))
 
 
-def reload_fact_rows(fact: DataFrame, staged_orders: DataFrame, resolved: DataFrame,
-                     with_origin: bool = False) -> DataFrame:
-    """Delete the batch's order ids from the fact, then insert the resolved rows with new order keys.
+def new_fact_rows(fact: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The resolved orders as fact rows with new order keys.
 
     New keys start above the largest key of the fact before the delete, so a
     reloaded order never reuses a key. Orders without an order id are not
     inserted: no later run could ever delete them, so every rerun would add
     them again, and the fact holds no NULL order id.
     """
+    return assign_surrogate_keys(resolved.where(F.col("order_id").isNotNull()), "order_sk", FACT_COLUMNS[1:],
+                                 start_after=max_key(fact, "order_sk")).select(*FACT_COLUMNS)
+
+
+def reload_fact_rows(fact: DataFrame, staged_orders: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Delete the batch's order ids from the fact, then insert the resolved rows with new order keys."""
     kept = delete_by_keys(fact, staged_orders, "order_id").select(*FACT_COLUMNS)
-    inserted = assign_surrogate_keys(resolved.where(F.col("order_id").isNotNull()), "order_sk", FACT_COLUMNS[1:],
-                                     start_after=max_key(fact, "order_sk")).select(*FACT_COLUMNS)
-    if with_origin:
-        kept = kept.withColumn("_origin", F.lit("kept"))
-        inserted = inserted.withColumn("_origin", F.lit("inserted"))
-    return kept.unionByName(inserted)
+    return kept.unionByName(new_fact_rows(fact, resolved))
+
+
+def fact_changes(fact: DataFrame, staged_orders: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The rows that such a reload deletes (change -1) and inserts (change 1)."""
+    deleted = rows_in_batch(fact, staged_orders, "order_id").select(*FACT_COLUMNS)
+    return deleted.withColumn("change", F.lit(-1)).unionByName(new_fact_rows(fact, resolved).withColumn("change", F.lit(1)))
 
 
 def drop_reasons(staged_orders: DataFrame, staged_customers: DataFrame, dim_customer: DataFrame,

@@ -23,15 +23,27 @@ LINE_COLUMNS = ["feed_date", "source_file", "line_no"]
 # Warehouse tables a daily run reads and rewrites.
 WAREHOUSE_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_date", "fact_orders", "run_summary"]
 
-DIM_CUSTOMER_COLUMNS = ["customer_sk", "customer_id", "customer_name", "email", "city",
-                        "effective_start_date", "effective_end_date", "is_current"]
-DIM_PRODUCT_COLUMNS = ["product_sk", "product_id", "product_name", "category", "price"]
-DIM_LOCATION_COLUMNS = ["location_sk", "city", "region", "country"]
-DIM_DATE_COLUMNS = ["date_sk", "full_date", "day_of_week", "month_name", "quarter", "year"]
-FACT_COLUMNS = ["order_sk", "order_id", "customer_sk", "product_sk", "date_sk", "location_sk",
-                "quantity", "total_amount", "status"]
-SUMMARY_COLUMNS = ["run_date", "total_orders", "total_revenue", "unique_customers", "unique_products",
-                   "top_category", "top_category_rev", "status_breakdown", "created_at"]
+# Columns of the warehouse tables; a table that exists nowhere yet starts empty with these.
+WAREHOUSE_SCHEMAS = {
+    "dim_customer": "customer_sk long, customer_id string, customer_name string, email string, city string, "
+                    "effective_start_date date, effective_end_date date, is_current boolean",
+    "dim_product": "product_sk long, product_id string, product_name string, category string, price double",
+    "dim_location": "location_sk long, city string, region string, country string",
+    "dim_date": "date_sk long, full_date date, day_of_week string, month_name string, quarter long, year long",
+    "fact_orders": "order_sk long, order_id string, customer_sk long, product_sk long, date_sk long, "
+                   "location_sk long, quantity long, total_amount double, status string",
+    "run_summary": "run_date date, total_orders long, total_revenue double, unique_customers long, "
+                   "unique_products long, top_category string, top_category_rev double, status_breakdown string, "
+                   "created_at timestamp_ntz",
+}
+
+
+def _names(table: str) -> list[str]:
+    return [column.split()[0] for column in WAREHOUSE_SCHEMAS[table].split(", ")]
+
+
+DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_LOCATION_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, SUMMARY_COLUMNS = map(
+    _names, ["dim_customer", "dim_product", "dim_location", "dim_date", "fact_orders", "run_summary"])
 
 # Order statuses the shop uses; any other text is unknown.
 ORDER_STATUSES = ["completed", "pending", "cancelled"]

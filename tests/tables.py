@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-S, L, D, DB, B, TS = T.StringType(), T.LongType(), T.DateType(), T.DoubleType(), T.BooleanType(), T.TimestampNTZType()
+from stratum.plans.retail import WAREHOUSE_SCHEMAS
+
+S, L, D = T.StringType(), T.LongType(), T.DateType()
 
 
 def schema(*fields):
@@ -20,17 +22,7 @@ SCHEMAS = {
     "product_feed": schema(*FEED_LINE, ("product_id", S), ("product_name", S), ("category", S), ("price", S)),
     "order_feed": schema(*FEED_LINE, ("order_id", S), ("customer_id", S), ("product_id", S), ("order_date", S),
                          ("quantity", S), ("amount", S), ("status", S)),
-    "dim_customer": schema(("customer_sk", L), ("customer_id", S), ("customer_name", S), ("email", S), ("city", S),
-                           ("effective_start_date", D), ("effective_end_date", D), ("is_current", B)),
-    "dim_product": schema(("product_sk", L), ("product_id", S), ("product_name", S), ("category", S), ("price", DB)),
-    "dim_location": schema(("location_sk", L), ("city", S), ("region", S), ("country", S)),
-    "dim_date": schema(("date_sk", L), ("full_date", D), ("day_of_week", S), ("month_name", S), ("quarter", L),
-                       ("year", L)),
-    "fact_orders": schema(("order_sk", L), ("order_id", S), ("customer_sk", L), ("product_sk", L), ("date_sk", L),
-                          ("location_sk", L), ("quantity", L), ("total_amount", DB), ("status", S)),
-    "run_summary": schema(("run_date", D), ("total_orders", L), ("total_revenue", DB), ("unique_customers", L),
-                          ("unique_products", L), ("top_category", S), ("top_category_rev", DB),
-                          ("status_breakdown", S), ("created_at", TS)),
+    **WAREHOUSE_SCHEMAS,
 }
 
 
