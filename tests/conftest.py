@@ -3,7 +3,12 @@ import tempfile
 
 import pytest
 
+from shop_days import open_shop, write_feeds
+from stratum.plans.followers import publish_changes, refresh_month_totals, refresh_sales_mart
+from stratum.plans.run import replay_window
+
 from stratum.session import build_session
+from stratum.sources.tables import Tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +30,16 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="stratum-test-")
+
+
+@pytest.fixture(scope="session")
+def shop_feeds(spark, tmp_path_factory):
+    return Tables(spark, write_feeds(spark, str(tmp_path_factory.mktemp("shop-feeds"))))
+
+
+@pytest.fixture(scope="session")
+def shop(spark, shop_feeds, tmp_path_factory):
+    """A warehouse after the four days, loaded one by one, with every table that follows the loads."""
+    warehouse = open_shop(spark, tmp_path_factory.mktemp("shop"), shop_feeds.folder)
+    replay_window(spark, warehouse, shop_feeds, followers=[refresh_sales_mart, refresh_month_totals, publish_changes])
+    return warehouse
