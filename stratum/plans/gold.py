@@ -19,11 +19,12 @@ from stratum.operators.dimensions import (
 from stratum.operators.facts import delete_by_keys, rows_in_batch
 from stratum.operators.keys import assign_surrogate_keys, max_key
 from stratum.plans.retail import (
-    DEFAULT_COUNTRY, DIM_DATE_COLUMNS, FACT_COLUMNS, TRACKED_CUSTOMER_COLUMNS,
+    DEFAULT_COUNTRY, DIM_DATE_COLUMNS, FACT_COLUMNS, TRACKED_CUSTOMER_COLUMNS, open_warehouse,
 )
 from stratum.plans.sql_rules import SQL_FIRST_DAY, staged_customers_sql, staged_orders_sql
 from stratum.plans.staging import FeedDay
 from stratum.session import new_work_dir, run_concurrently
+from stratum.sources.store import Warehouse
 from stratum.sources.tables import Tables
 
 LINEAGE = ["source_file", "line_no"]
@@ -161,7 +162,7 @@ def drop_reasons(staged_orders: DataFrame, staged_customers: DataFrame, dim_cust
 class GoldDay:
     """The gold loads of one feed day as lazy plans over the given state (nothing written)."""
 
-    def __init__(self, tables: Tables, day=None):
+    def __init__(self, tables: Tables | Warehouse, day=None):
         self.tables = tables
         self.feed = FeedDay(tables, day)
         self.day = self.feed.day
@@ -187,20 +188,28 @@ class GoldDay:
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
-def load_dim_product(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return GoldDay(Tables(spark, source_dir), feed_day).dim_product()
+def _load_dimension(spark: SparkSession, source_dir: str, name: str, feed_day, root: str | None) -> DataFrame:
+    """Write the dimension after one day's load as its new version and read it back; a failed run leaves the old one."""
+    warehouse = open_warehouse(spark, source_dir, root)
+    day = GoldDay(warehouse, feed_day)
+    warehouse.replace({name: getattr(day, name)()}, day.day)
+    return warehouse[name]
 
 
-def load_dim_customer(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return GoldDay(Tables(spark, source_dir), feed_day).dim_customer()
+def load_dim_product(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_product", feed_day, root)
 
 
-def load_dim_location(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return GoldDay(Tables(spark, source_dir), feed_day).dim_location()
+def load_dim_customer(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_customer", feed_day, root)
 
 
-def load_dim_date(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return GoldDay(Tables(spark, source_dir), feed_day).dim_date()
+def load_dim_location(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_location", feed_day, root)
+
+
+def load_dim_date(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_date", feed_day, root)
 
 
 def detect_customer_changes(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:

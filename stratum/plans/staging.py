@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from stratum.functions.records import pack_json, unpack_json
 from stratum.functions.typing import is_bad, strict_date, strict_decimal_double, strict_long
-from stratum.plans.retail import FEED_COLUMNS, FEED_TABLES, as_date, feed_lines, first_feed_day
+from stratum.plans.retail import FEED_COLUMNS, FEED_TABLES, as_date, feed_lines, first_feed_day, open_warehouse
 from stratum.plans.sql_rules import SQL_DATE, SQL_DOUBLE, SQL_FIRST_DAY, staged_orders_sql, typed_orders_sql
+from stratum.sources.store import Warehouse
 from stratum.sources.tables import Tables
 
 STAGED_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "city", "signup_date"]
@@ -99,7 +100,7 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
 class FeedDay:
     """One feed day's raw and staged tables as lazy plans over the delivered lines."""
 
-    def __init__(self, tables: Tables, day=None):
+    def __init__(self, tables: Tables | Warehouse, day=None):
         self.tables = tables
         self.day = as_date(day) or first_feed_day(tables["order_feed"])
 
@@ -129,11 +130,17 @@ def require_files(lines: DataFrame, feed: str, day) -> None:
         raise MissingFeedError(f"no {feed} feed file for {day}")
 
 
-def land_feed_raw(spark: SparkSession, source_dir: str, feed: str = "orders", feed_day=None) -> DataFrame:
-    """Raw records of one feed for one day (default: the first feed day); fails if the day has no file."""
-    day = FeedDay(Tables(spark, source_dir), feed_day)
+def land_feed_raw(spark: SparkSession, source_dir: str, feed: str = "orders", feed_day=None,
+                  root: str | None = None) -> DataFrame:
+    """Replace the raw table of one feed by the records of one day (default: the first feed day) and read it back.
+
+    Fails before any write if the day has no file.
+    """
+    warehouse = open_warehouse(spark, source_dir, root)
+    day = FeedDay(warehouse, feed_day)
     require_files(day.lines(feed), feed, day.day)
-    return day.raw(feed).select("source_file", "line_no", "raw_data")
+    warehouse.replace({f"raw_{feed}": day.raw(feed)}, day.day)
+    return warehouse[f"raw_{feed}"].select("source_file", "line_no", "raw_data")
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
@@ -145,36 +152,37 @@ def bronze_ingest(spark: SparkSession, source_dir: str, feed_day=None) -> DataFr
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def stage_customers(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return FeedDay(Tables(spark, source_dir), feed_day).customers().select(*STAGED_CUSTOMER_COLUMNS)
+def _stage(spark: SparkSession, source_dir: str, feed: str, feed_day, root: str | None) -> DataFrame:
+    """Replace a feed's staged table and its quarantine by those of one day; the staged table read back."""
+    warehouse = open_warehouse(spark, source_dir, root)
+    day = FeedDay(warehouse, feed_day)
+    warehouse.replace({f"stg_{feed}": getattr(day, feed)(), f"quarantine_{feed}": quarantine(day.raw(feed), feed)}, day.day)
+    return warehouse[f"stg_{feed}"]
 
 
-def stage_products(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return FeedDay(Tables(spark, source_dir), feed_day).products().select(*STAGED_PRODUCT_COLUMNS)
+def stage_customers(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "customers", feed_day, root).select(*STAGED_CUSTOMER_COLUMNS)
 
 
-def stage_orders(spark: SparkSession, source_dir: str, feed_day=None) -> DataFrame:
-    return FeedDay(Tables(spark, source_dir), feed_day).orders()
+def stage_products(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "products", feed_day, root).select(*STAGED_PRODUCT_COLUMNS)
 
 
-def stage_orders_all_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed, deduplicated orders of every feed day in one job (rows of different days never merge)."""
-    lines = Tables(spark, source_dir)["order_feed"]
-    return dedup_orders(type_feed_lines(lines, "orders"), per_day=True)
+def stage_orders(spark: SparkSession, source_dir: str, feed_day=None, root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "orders", feed_day, root).select(*STAGED_ORDER_COLUMNS)
 
 
-def write_staged_orders_all_days(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
-    """Backfill: write staged orders partitioned by feed_date, and the quarantine of failing values.
+def stage_orders_all_days(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Typed, deduplicated orders of every feed day in one job (rows of different days never merge).
 
-    `out_dir` must not exist yet; nothing already there is replaced.
+    Staged rows and the quarantine of failing values are written by feed_date; the staged rows are read back.
     """
-    lines = Tables(spark, source_dir)["order_feed"]
-    raw = land_raw(lines, "orders")
-    staged_path, quarantine_path = f"{out_dir}/stg_orders", f"{out_dir}/quarantine_orders"
-    (dedup_orders(type_order_lines(raw), per_day=True)
-     .write.mode("errorifexists").partitionBy("feed_date").parquet(staged_path))
-    quarantine(raw, "orders").write.mode("errorifexists").partitionBy("feed_date").parquet(quarantine_path)
-    return {"stg_orders": staged_path, "quarantine_orders": quarantine_path}
+    warehouse = open_warehouse(spark, source_dir, root)
+    lines = warehouse["order_feed"]
+    fields = lines.select("feed_date", "source_file", "line_no", *FEED_COLUMNS["orders"])
+    warehouse.replace({"stg_orders_by_day": dedup_orders(type_feed_lines(lines, "orders"), per_day=True),
+                       "quarantine_orders_by_day": quarantine_rows(fields, "orders")}, partition_by="feed_date")
+    return warehouse["stg_orders_by_day"].select("feed_date", *STAGED_ORDER_COLUMNS)
 
 
 def feed_csv_roundtrip(spark: SparkSession, source_dir: str, feed_day=None, out_dir: str | None = None) -> DataFrame:

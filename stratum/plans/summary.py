@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.money import cents, exact_sum, rounded_sum, with_commas
-from stratum.plans.retail import SUMMARY_COLUMNS, as_date
+from stratum.plans.retail import SUMMARY_COLUMNS, as_date, open_warehouse
 from stratum.sources.tables import Tables
 
 # Shown in place of a missing label.
@@ -137,13 +137,15 @@ def top_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_category_row(t["fact_orders"], t["dim_product"])
 
 
-def daily_summary(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """The whole run summary after writing the row of run_date (default: the day after the last row)."""
-    t = Tables(spark, source_dir)
+def daily_summary(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None,
+                  root: str | None = None) -> DataFrame:
+    """The whole stored run summary after replacing the row of run_date (default: the day after the last row)."""
+    t = open_warehouse(spark, source_dir, root)
     if run_date is None:
         last = t["run_summary"].agg(F.max("run_date")).first()[0]
         run_date = (last or dt.date.today()) + dt.timedelta(days=1)
-    return replace_summary(t["run_summary"], t["fact_orders"], t["dim_product"], run_date)
+    t.replace({"run_summary": replace_summary(t["run_summary"], t["fact_orders"], t["dim_product"], run_date)})
+    return t["run_summary"]
 
 
 def summary_report_text(spark: SparkSession, source_dir: str) -> DataFrame:

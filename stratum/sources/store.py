@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.session import run_concurrently
 from stratum.sources.tables import table_path
 
 MANIFEST_SCHEMA = T.StructType([
@@ -136,6 +137,20 @@ class Warehouse:
         self._written.extend(found.values())
         return found
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def replace(self, tables: dict[str, DataFrame], feed_date: dt.date | None = None,
+                partition_by: str | None = None) -> None:
+        """Write the tables side by side and make them current together; until then readers see the old ones."""
+        run_id = self.new_run_id(feed_date)
+        if partition_by:
+            tables = {name: df.hint("rebalance", partition_by) for name, df in tables.items()}
+        columns = [partition_by] if partition_by else None
+        paths = run_concurrently({name: lambda name=name, df=df: self.write_version(name, df, run_id, columns)
+                                  for name, df in tables.items()})
+        self.commit(run_id, feed_date, paths, completed=False)
+
     def commit(self, run_id: str, feed_date: dt.date | None, paths: dict[str, str | dict[int, str | None]],
                completed: bool = True, stats_path: str | None = None, also_completed: Iterable[dt.date] = (),
                withdrawn: Iterable[dt.date] = ()) -> None:
