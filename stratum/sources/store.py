@@ -177,19 +177,23 @@ class Warehouse:
     def last_seq(self) -> int:
         return max((e["seq"] for e in self._entries), default=0)
 
-    def remove_replaced(self) -> int:
-        """Delete the folders written through this object that no table needs any more; returns their number.
+    def remove_replaced(self) -> list[str]:
+        """Delete the folders written through this object that no table needs any more; returns them.
 
         Run statistics stay. Call it only when no reader still uses an earlier state.
         """
         names = {e["table_name"] for e in self._entries}
         needed = {path for name in names for path in (self.parts(name) or {}).values()}
         replaced = [path for path in self._written if path not in needed]
-        for path in replaced:
+        self.discard(replaced)
+        return replaced
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Delete folders that were written through this object and are in no commit, or replaced."""
+        for path in set(paths) & set(self._written):
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-        self._written = [path for path in self._written if path in needed]
-        return len(replaced)
+            self._written.remove(path)
 
     def committed_paths(self, name: str) -> list[str]:
         """Every committed version folder of `name`, oldest first."""
