@@ -8,7 +8,8 @@ expected severity is the sum of these chances, from 0 to the number of grades le
 
 The model is fitted on the driver from at most `max_rows` labelled documents, chosen by the hash
 of their ids; only their feature lists go there. Scoring covers every document and whole text.
-Null and empty texts have no features and get the severity of the thresholds alone.
+Null and empty texts have no features and get the severity of the thresholds alone. Repeated documents
+get the same severity. Without labels no text is severe, so none is rejected.
 """
 
 from __future__ import annotations
@@ -66,25 +67,36 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def fit(places: np.ndarray, offsets: np.ndarray, grades: np.ndarray, rounds: int = 300, penalty: float = 1e-5,
-        least_documents: int = 10, least_deviation: float = 6.0) -> OrdinalModel:
+def telling_words(places: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """For each place, whether the texts with its words differ in grade from all texts by more than chance.
+
+    grades: 0 to 1. By Chernoff's bound, n texts have a mean grade as far as a from the usual mean b with a chance
+    under exp(-n KL(a, b)). That has to be less than one in the number of different words, so that hardly a word
+    passes by chance, however many labelled texts there are.
+    """
+    count = np.bincount(places, minlength=PLACES)
+    if not len(places):
+        return count > 0
+    usual = np.clip(grades.mean(), 1e-6, 1 - 1e-6)
+    own = np.clip(np.bincount(places, np.repeat(grades, np.diff(offsets)), PLACES) / np.maximum(count, 1), 1e-9, 1 - 1e-9)
+    divergence = own * np.log(own / usual) + (1 - own) * np.log((1 - own) / (1 - usual))
+    return count * divergence > np.log(np.count_nonzero(count))
+
+
+def fit(places: np.ndarray, offsets: np.ndarray, grades: np.ndarray, rounds: int = 300,
+        penalty: float = 1e-5) -> OrdinalModel:
     """Maximum likelihood with a squared penalty on the weights, by full-batch Adam steps.
 
-    Words in fewer than least_documents texts, and those whose texts have the usual grades (by less than
-    least_deviation standard deviations), keep weight 0, so that long texts don't gather noise. grades: 0 to the highest grade.
+    Words that tell nothing about the grade keep weight 0, so that long texts don't gather noise. grades: 0 to the
+    highest grade. Without any, every text gets a severity near 0.
     """
     top = max(int(grades.max()) if len(grades) else 0, 1)
-    # sum of the grades' distances from their mean over a word's texts, in standard deviations
-    count = np.bincount(places, minlength=PLACES)
-    distance = np.bincount(places, np.repeat(grades - grades.mean(), np.diff(offsets)), PLACES) if len(grades) else count
-    known = (count >= least_documents) & (np.abs(distance) >= least_deviation * np.sqrt(count) * max(grades.std(), 1e-9)
-                                          if len(grades) else False)
-    kept = known[places]
+    kept = telling_words(places, offsets, grades / top)[places]
     offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
     used, code = np.unique(places[kept], return_inverse=True)
     row = np.repeat(np.arange(len(grades)), np.diff(offsets))
     over = grades[:, None] > np.arange(top)
-    share = np.clip(over.mean(axis=0), 1e-3, 1 - 1e-3) if len(grades) else np.full(top, 0.5)
+    share = np.clip(over.mean(axis=0), 1e-3, 1 - 1e-3) if len(grades) else np.full(top, 1e-3)
     # thresholds are the first one and positive steps, so that they stay ordered
     first = np.log((1 - share) / share)
     values = np.concatenate([np.zeros(len(used)), first[:1], np.log(np.maximum(np.diff(first), 1e-2))])

@@ -254,7 +254,7 @@ def test_severity_rises_with_the_grade():
         texts.append(sentence(rng, 20) + " " + ["", "mild", "strong", "severe"][grade])
         grades.append(grade)
     places, offsets = toxicity.features(pa.array(texts))
-    model = toxicity.fit(places, offsets, np.array(grades), least_deviation=2)
+    model = toxicity.fit(places, offsets, np.array(grades))
     assert (np.diff(model.thresholds) > 0).all()
     severity = model.severity(toxicity._sums(model.weights[places], offsets))
     means = [severity[np.array(grades) == g].mean() for g in range(4)]
