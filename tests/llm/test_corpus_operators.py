@@ -115,20 +115,69 @@ def test_lines_near_an_earlier_line_go(spark):
     assert found == {1: (rows[0][1], 0), 2: (f"short\n{c}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("end", 1)}
 
 
-def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def edited(rng, words, edits):
+    """The words after so many insertions, deletions and replacements at random places."""
+    words = list(words)
+    for _ in range(edits):
+        i = rng.randrange(len(words))
+        words[i:i + rng.randint(0, 1)] = rng.choice(([], [f"new{rng.randrange(99)}"]))
+    return words
+
+
+@pytest.mark.parametrize("tile_lines", [8, 2048])
+def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch, tile_lines):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
     rng = random.Random(9)
-    line = sentence(rng, 12)[:60]
-    lines = []
-    for _ in range(120):  # all share one half; some are within one edit of an earlier one
-        places = rng.sample(range(31, 34), rng.randint(1, 3))
-        lines.append("".join(rng.choice("XYZ") if i in places else letter for i, letter in enumerate(line)))
-    near = lambda a, b: sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+    line = sentence(rng, 24).split()
+    lines = [edited(rng, line, rng.randint(0, 6)) for _ in range(120)]
+    lines += [rng.sample(line, len(line)) for _ in range(20)]  # equal word counts in another order
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 10 and distance(a, b) <= min(len(a), len(b)) // 10
     want = [int(any(near(a, b) for a in lines[:i])) for i, b in enumerate(lines)]
-    found = line_dedup.drop_repeated_lines(frame(spark, [(i, text, "x") for i, text in enumerate(lines)]), chars_per_edit=60)
+    assert 10 < sum(want) < 110
+    found = line_dedup.drop_repeated_lines(frame(spark, [(i, " ".join(x), "x") for i, x in enumerate(lines)]))
     assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
 
 
+def test_no_line_within_the_limit_is_missed(spark):
+    rng = random.Random(12)
+    rows, want = [], []
+    for size in [*range(10, 60), *range(60, 420, 9)] * 3:
+        line = [f"w{rng.randrange(10 ** 6)}" for _ in range(size)]
+        while True:
+            other = edited(rng, line, size // 10)
+            if min(size, len(other)) >= 10 and distance(line, other) <= min(size, len(other)) // 10:
+                break
+        rows += [(len(rows), " ".join(line), "x"), (len(rows) + 1, " ".join(other), "x")]
+        want += [0, 1]
+    found = line_dedup.drop_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row["n_removed"] for row in found] == want
+
+
+def test_lines_keep_input_columns_of_any_name(spark):
+    line = "one two three four five"
+    docs = spark.createDataFrame([(1, line, "a", 7, "p"), (2, f"{line}\nlast", "b", 8, "q"), (2, f"{line}\nlast", "b", 9, None)],
+                                 "doc_id long, text string, removed string, text_hash int, `row` string")
+    found = line_dedup.drop_repeated_lines(docs).orderBy("text_hash").collect()
+    assert [tuple(row) for row in found] == [(1, line, "a", 7, "p", 0), (2, "last", "b", 8, "q", 1), (2, "last", "b", 9, None, 1)]
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_without_spaces_count_each_ideograph(spark):
+    rng = random.Random(13)
+    line = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(40))
+    found = line_dedup.drop_repeated_lines(frame(spark, [(1, line, "x"), (2, f"{line[:20]}\u4e00{line[21:]}", "x"), (3, line[::-1], "x")]))
+    assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == [0, 1, 0]
+
+
 def test_short_lines_go_only_if_equal(spark):
     rows = [(1, "Released under the MIT License.\nThe end\nSee the notes below", "x"),
             (2, "Released under the MIT License.\nThe end\nSee the notes above", "x")]
@@ -156,27 +205,12 @@ def test_lines_with_a_changed_word_go(spark):
     assert [row["n_removed"] for row in found] == [0, 1, 0] * 40
 
 
-def test_edit_distance_and_segments_miss_no_pair():
+def test_edit_distance_equals_brute_force():
     rng = random.Random(3)
-
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            before, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
-        return row[-1]
-
     for _ in range(1500):
         a, b = ("".join(rng.choices("ab", k=rng.randint(4, 12))) for _ in range(2))
         for limit in (1, 2, 3):
-            near = distance(a, b) <= limit
-            assert line_dedup.edits_within(a, b, limit) == near
-            if near:
-                _, points, offsets = spans.code_points(pa.array([a, b]))
-                own, probes = line_dedup.segment_keys(spans.Hasher(points), offsets[:-1], offsets[1:], limit)
-                longer = 0 if len(a) >= len(b) else 1
-                assert set(probes[longer]) & set(own[1 - longer])
+            assert line_dedup.edits_within(a, b, limit) == (distance(a, b) <= limit)
 
 
 def test_benchmark_matches_equal_brute_force(spark, corpus):
