@@ -38,7 +38,8 @@ PERCENT = 75
 BANDS, ROWS = 40, 5
 MISS = 1e-6
 BATCH = 40  # signature places compared at a time
-TILE_NODES, TILE_SHINGLES = 512, 1 << 20  # a bucket is cut into parts of about this size; a tile holds two
+TILE_NODES, TILE_SHINGLES = 4096, 1 << 20  # a bucket is cut into parts of about this size; a tile holds two
+BLOCK_PAIRS = 1 << 21  # pairs of a tile that are compared at a time
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _ADDED = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32)
@@ -145,10 +146,10 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         confirm, "a long, b long")
 
 
-def _possible(tile: pa.Table) -> np.ndarray:
-    """Matrix of the pairs of a tile's rows that are in different groups and near enough in size for a link."""
+def _possible(tile: pa.Table, rows: slice) -> np.ndarray:
+    """Matrix of some rows of a tile by all: whether they are in different groups and near enough in size for a link."""
     size, group = (tile[x].to_numpy() for x in ("n_shingles", "component"))
-    return (group[:, None] != group) & (np.minimum.outer(size, size) * 100 >= np.maximum.outer(size, size) * PERCENT)
+    return (group[rows, None] != group) & (np.minimum.outer(size[rows], size) * 100 >= np.maximum.outer(size[rows], size) * PERCENT)
 
 
 def open_members(tiled: DataFrame) -> DataFrame:
@@ -157,22 +158,23 @@ def open_members(tiled: DataFrame) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         signs = spans.flat(tile["signature"].combine_chunks())[0].reshape(-1, BANDS * ROWS)
-        a, b = np.nonzero(np.triu(_possible(tile)))
-        matches = np.zeros(len(a), np.int64)
-        for n, least in steps:
-            for i in range(0, len(a), 1 << 16):
-                part = slice(i, i + (1 << 16))
-                matches[part] += (signs[a[part], n - BATCH:n] == signs[b[part], n - BATCH:n]).sum(axis=1)
-            left = matches >= least
-            a, b, matches = a[left], b[left], matches[left]
-        return tile.drop_columns(["signature"]).take(pa.array(np.union1d(a, b)))
+        open_, rows = np.zeros(len(tile), bool), max(BLOCK_PAIRS // len(tile), 1)
+        for i in range(0, len(tile), rows):
+            a, b = np.nonzero(np.triu(_possible(tile, slice(i, i + rows)), i))
+            a, matches = a + i, np.zeros(len(a), np.int64)
+            for n, least in steps:
+                matches += (signs[a, n - BATCH:n] == signs[b, n - BATCH:n]).sum(axis=1)
+                left = matches >= least
+                a, b, matches = a[left], b[left], matches[left]
+            open_[a] = open_[b] = True
+        return tile.drop_columns(["signature"]).filter(pa.array(open_))
 
     return tiled.groupBy("bucket", "tile").applyInArrow(
         compare, "bucket long, doc_id long, n_shingles long, component long, tile long")
 
 
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """Matrix of the intersection sizes of all sets, by matrix products over a few thousand shingles at a time."""
+def shared_shingles(sets: list[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """The intersection sizes of so many sets at a time with all sets, by matrix products over some shingles at a time."""
     shingles, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     column = (np.cumsum(times > 1) - 1)[code]
@@ -180,13 +182,15 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[often], column[often]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    out, step = np.zeros((len(sets), len(sets)), np.int64), 4096
-    for first in range(0, int((times > 1).sum()), step):
-        start, end = np.searchsorted(column, [first, first + step])
-        has = np.zeros((len(sets), step), np.float32)
-        has[row[start:end], column[start:end] - first] = 1
-        out += (has @ has.T).astype(np.int64)
-    return out
+    step = 2048
+    for i in range(0, len(sets), rows):
+        out = np.zeros((min(rows, len(sets) - i), len(sets)), np.float32)
+        for first in range(0, int((times > 1).sum()), step):
+            start, end = np.searchsorted(column, [first, first + step])
+            has = np.zeros((len(sets), step), np.float32)
+            has[row[start:end], column[start:end] - first] = 1
+            out += has[i:i + rows] @ has.T
+        yield out.astype(np.int64)
 
 
 def meeting_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,18 +201,21 @@ def meeting_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block["doc_id"], sets], ["doc_id", "shingles"])
 
     def join(tile: pa.Table) -> pa.Table:
-        size, group = (tile[x].to_numpy() for x in ("n_shingles", "component"))
-        shared = shared_shingles([np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]])
-        linked = _possible(tile) & (100 * shared >= PERCENT * (size[:, None] + size - shared))
-        linked |= group[:, None] == group
-        lowest = group
+        size = tile["n_shingles"].to_numpy()
+        groups, group = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        meet, rows = np.eye(len(groups), dtype=bool), max(BLOCK_PAIRS // len(tile), 1)
+        for i, shared in enumerate(shared_shingles([np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]], rows)):
+            some = slice(i * rows, (i + 1) * rows)
+            a, b = np.nonzero(_possible(tile, some) & (100 * shared >= PERCENT * (size[some, None] + size - shared)))
+            meet[group[some][a], group[b]] = True
+        lowest, meet = np.arange(len(groups)), meet | meet.T
         while True:
-            lower = np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
+            lower = np.array([lowest[row].min() for row in meet], np.int64)
             if np.array_equal(lower, lowest):
                 break
             lowest = lower
-        met = np.unique(np.stack([lowest, group])[:, lowest != group], axis=1)
-        return pa.table({"a": met[0], "b": met[1]})
+        met = np.flatnonzero(lowest != np.arange(len(groups)))
+        return pa.table({"a": groups[lowest[met]], "b": groups[met]})
 
     wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = wanted.select("doc_id", "text").mapInArrow(sets_of, "doc_id long, shingles binary")
