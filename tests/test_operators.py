@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from stratum.operators.dimensions import latest_per_key, missing_keys, scd1_upsert, scd2_apply
+from stratum.operators.facts import likely_in_batch, rows_in_batch
 from stratum.operators.keys import assign_surrogate_keys, max_key
 from stratum.operators.ranking import equal_groups, global_positions
 
@@ -89,3 +90,11 @@ def test_global_positions_and_groups_match_brute_force(spark):
             expect[order[pos][0]] = (pos + 1, g)
             pos += 1
     assert got == expect
+
+
+def test_rows_of_other_keys_drop_out_before_the_join(spark):
+    target = spark.range(20_000).select(F.when(F.col("id") > 0, F.format_string("O%d", "id")).alias("order_id"), "id")
+    batch = spark.createDataFrame([("O5",), ("O5",), ("O19999",), ("O77777",), (None,)], "order_id string")
+    likely = {r.id for r in likely_in_batch(target, batch, "order_id").collect()}
+    assert {5, 19_999} <= likely and len(likely) < 50
+    assert sorted(r.id for r in rows_in_batch(target, batch, "order_id").collect()) == [5, 19_999]

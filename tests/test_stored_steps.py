@@ -55,3 +55,15 @@ def test_dimensions_and_summary_build_on_what_is_stored(spark, folder, tmp_path)
     for _ in range(2):
         rows = summary.daily_summary(spark, folder, DAYS[0], root)
     assert rows.select("run_date", "total_orders", F.col("top_category")).collect() == [(DAYS[0], 1, "Light")]
+
+
+def test_rows_of_stored_parts_are_written_without_a_shuffle(spark, folder, tmp_path):
+    warehouse = open_shop(spark, tmp_path, folder)
+    old = spark.range(6).select("id", (F.col("id") % 2).alias("part")).repartition(3)
+    warehouse.commit("a", None, {"t": warehouse.write_parts("t", old, "a", "part")})
+    kept = warehouse.read("t").where("id > 1").withColumn("part", F.col("id") % 2)
+    new = spark.range(10, 12).select("id", F.lit(1).alias("part"))
+    found = warehouse.write_parts("t", new, "b", "part", gathered=kept)
+    assert sorted(found) == [0, 1]
+    assert sorted(r.id for r in spark.read.parquet(found[1]).collect()) == [3, 5, 10, 11]
+    assert sorted(r.id for r in spark.read.parquet(found[0]).collect()) == [2, 4]
