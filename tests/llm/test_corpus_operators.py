@@ -147,6 +147,13 @@ def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch, ti
     assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
 
 
+def test_only_unsure_lines_are_verified_again(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, i, i, 0, i, f"{line} x{i}", i == 2) for i in range(3)]
+    members = spark.createDataFrame(rows, "key long, line long, doc_id long, place int, text_hash long, content string, unsure boolean")
+    assert [row["line"] for row in line_dedup.later_lines(members, 10).collect()] == [2]
+
+
 def test_no_line_within_the_limit_is_missed(spark):
     rng = random.Random(12)
     rows, want = [], []
