@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from stratum.llm import spans
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BLOCK_BYTES = 1 << 19  # of text coded at a time; what a worker needs grows with it, its speed doesn't
 LONG_WORD = 400       # bytes; longer words are merged by a heap, which doesn't read the word again for each merge
 
 MERGE_SQL = """
@@ -235,7 +236,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(*shared)
-        for block in spans.blocks(batches, text):
+        for block in spans.blocks(batches, text, BLOCK_BYTES):
             tokens = codec.encode(block[text])
             new = [tokens] + ([codec.decode(tokens)] if decoded else [])
             yield pa.RecordBatch.from_arrays([*block.columns, *(x.cast(pa.binary()) for x in new)],
@@ -252,7 +253,7 @@ def decode_documents(rows: DataFrame, ranks: dict[bytes, int], ids: str = "token
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(*shared)
-        for block in spans.blocks(batches, ids):
+        for block in spans.blocks(batches, ids, BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([*block.columns, codec.decode(block[ids]).cast(pa.binary())],
                                              names=[*block.schema.names, decoded])
 
