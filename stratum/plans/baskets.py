@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.ranking import global_positions
 from stratum.session import new_work_dir
 from stratum.sources.tables import Tables
 
@@ -66,27 +67,28 @@ def recommend(purchases: DataFrame, products: DataFrame, n: int = RECOMMENDATION
     category = F.coalesce("category", F.lit("")).alias("category")
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     known = products.select("product_id", category).join(buyers, "product_id", "left").fillna(0, ["buyers"])
-    # the catalogue, a row per product
-    within = Window.partitionBy("category")
+    # the catalogue may be large, so its two lists are numbered over many tasks
     order = [F.desc("buyers"), F.asc("product_id")]
-    ranked = known.select(
-        "*", F.row_number().over(within.orderBy(*order)).alias("place"), F.row_number().over(Window.orderBy(*order)).alias("overall"),
-        (F.col("buyers") / F.greatest(F.sum("buyers").over(within), F.lit(1))).alias("in_category"),
-        (F.col("buyers") / F.greatest(F.sum("buyers").over(Window.partitionBy()), F.lit(1))).alias("in_all"))
+    listed = global_positions(global_positions(known, order, "overall"), [F.asc("category"), *order], "position")
+    categories = listed.groupBy("category").agg((F.min("position") - 1).alias("before"), F.sum("buyers").alias("of_category"))
+    ranked = listed.join(categories, "category").crossJoin(F.broadcast(categories.agg(F.sum("of_category").alias("of_all")))).select(
+        *known.columns, (F.col("position") - F.col("before")).alias("place"), "overall",
+        (F.col("buyers") / F.greatest("of_category", F.lit(1))).alias("in_category"),
+        (F.col("buyers") / F.greatest("of_all", F.lit(1))).alias("in_all"))
     tastes = purchases.join(known.select("product_id", "category"), "product_id").groupBy("customer_id", "category").agg(
         F.count("*").alias("bought"))
     totals = tastes.groupBy("customer_id").agg(F.sum("bought").alias("total"))
 
     def first(count: str):
-        return F.explode(F.sequence(F.lit(1), (F.col(count) + n).cast("int")))
+        return F.explode(F.sequence(F.lit(1).cast("long"), F.col(count) + n))
     own = tastes.select("customer_id", "category", first("bought").alias("place")).join(ranked, ["category", "place"])
     popular = totals.select("customer_id", first("total").alias("overall")).join(ranked, "overall")
-    listed = own.select("customer_id", *ranked.columns).unionByName(popular.select("customer_id", *ranked.columns)) \
+    likely = own.select("customer_id", *ranked.columns).unionByName(popular.select("customer_id", *ranked.columns)) \
         .dropDuplicates(["customer_id", "product_id"]).join(purchases, ["customer_id", "product_id"], "left_anti")
     score = (F.coalesce("bought", F.lit(0)) * F.col("in_category") + TASTE_PURCHASES * F.col("in_all")) / (
         F.col("total") + TASTE_PURCHASES)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return (listed.join(tastes, ["customer_id", "category"], "left").join(totals, "customer_id")
+    return (likely.join(tastes, ["customer_id", "category"], "left").join(totals, "customer_id")
             .withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= n)
             .select("customer_id", "rank", "product_id", "score"))
 

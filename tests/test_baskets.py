@@ -33,3 +33,10 @@ def test_recommendations_leave_out_what_was_bought(spark):
         assert not {p for _, p, _ in found} & {f"P{i}" for i in bought[customer]}
         assert [s for *_, s in found] == sorted((s for *_, s in found), reverse=True)
     assert got["first"][0][1] == "P2"  # the same category, and most bought there
+
+
+def test_no_task_ranks_the_whole_catalogue(spark):
+    bought = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
+    catalogue = spark.createDataFrame([("P1", "a"), ("P2", "a")], "product_id string, category string")
+    plan = recommend(bought, catalogue)._jdf.queryExecution().toString()
+    assert "windowspecdefinition(buyers" not in plan
