@@ -13,6 +13,13 @@ def same(a, b):
     return tuple(multiset_difference(a, b).first()) == (0, 0)
 
 
+def test_difference_counts_repeats_and_moves_each_table_once(spark):
+    first, second = (spark.createDataFrame(rows, "a int, b string") for rows in ([(1, None)] * 3 + [(2, "x")], [(1, None), (3, "x"), (3, "x")]))
+    difference = multiset_difference(first, second)
+    assert tuple(difference.first()) == (2, 3)
+    assert difference._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     line = (DAYS[0], "f.csv", 1)
