@@ -98,3 +98,13 @@ def test_rows_of_other_keys_drop_out_before_the_join(spark):
     likely = {r.id for r in likely_in_batch(target, batch, "order_id").collect()}
     assert {5, 19_999} <= likely and len(likely) < 50
     assert sorted(r.id for r in rows_in_batch(target, batch, "order_id").collect()) == [5, 19_999]
+
+
+def test_a_batch_is_joined_after_other_rows_dropped_out(spark):
+    target = spark.range(1000).select(F.format_string("O%d", "id").alias("order_id"), "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = rows_in_batch(target, target.where("id < 3"), "order_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # an operator's input stands below it
