@@ -74,3 +74,12 @@ def test_rows_of_stored_parts_are_written_without_a_shuffle(spark, folder, tmp_p
     assert sorted(found) == [0, 1]
     assert sorted(r.id for r in spark.read.parquet(found[1]).collect()) == [3, 5, 10, 11]
     assert sorted(r.id for r in spark.read.parquet(found[0]).collect()) == [2, 4]
+
+
+def test_tables_are_stored_with_the_denser_compression(spark, folder, tmp_path):
+    warehouse = open_shop(spark, tmp_path, folder)
+    rows = spark.range(3).selectExpr("id", "id AS part")
+    warehouse.write_version("whole", rows, "a")
+    warehouse.write_parts("cut", rows, "a", "part")
+    files = [p.name for p in tmp_path.rglob("part-*.parquet")]
+    assert len(files) > 3 and all(name.endswith(".zstd.parquet") for name in files)
