@@ -147,6 +147,17 @@ def test_lines_of_a_large_similar_group_equal_brute_force(spark, monkeypatch, ti
     assert [row["n_removed"] for row in found.orderBy("doc_id").collect()] == want
 
 
+def test_keys_with_the_same_lines_become_one(spark):
+    rows = [(1, 10), (1, 11), (2, 11), (2, 10), (2, 10), (3, 10), (3, 12), (4, 9)]
+    many = 25_000  # lines of one key, over several batches
+    rows = spark.createDataFrame(rows, "key long, line long").union(spark.range(many).selectExpr("7L", "id + 100"))
+    groups = {}
+    for key, line in line_dedup.shared_keys(rows).collect():
+        groups.setdefault(key, []).append(line)
+    assert sorted(sorted(x) for x in groups.values()) == [[10, 11], [10, 12], list(range(100, many + 100))]
+    assert line_dedup.shared_keys(rows.limit(0)).count() == 0
+
+
 def test_only_unsure_lines_are_verified_again(spark):
     line = " ".join(f"w{i}" for i in range(20))
     rows = [(1, i, i, 0, i, f"{line} x{i}", i == 2) for i in range(3)]
