@@ -10,6 +10,7 @@ from stratum.session import new_work_dir
 from stratum.sources.tables import Tables
 
 TOP_PAIRS = 100
+TASK_PAIRS = 1_000_000  # so many pairs of products are counted in one task, on average
 RECOMMENDATIONS = 10
 #: Purchases after which a customer's own taste counts as much as what everybody buys.
 TASTE_PURCHASES = 10
@@ -18,7 +19,14 @@ TASTE_PURCHASES = 10
 # ---------------------------------------------------------------- product pairs
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
-    """For every two products, the number of baskets that hold both. baskets: basket and product, no row twice."""
+    """For every two products, the number of baskets that hold both. baskets: basket and product, no row twice.
+
+    Baskets are dealt to tasks by the number of pairs in them, since a task holds the counts of its pairs in memory.
+    """
+    sizes = baskets.groupBy("basket").agg(F.count("*").alias("n"))
+    pairs = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = max(-(-pairs // TASK_PAIRS), baskets.sparkSession.sparkContext.defaultParallelism)
+    baskets = baskets.repartition(tasks, "basket")
     other = baskets.select("basket", F.col("product").alias("product_b"))
     return (baskets.withColumnRenamed("product", "product_a").join(other, "basket").where("product_a < product_b")
             .groupBy("product_a", "product_b").agg(F.count("*").alias("baskets")))
@@ -41,15 +49,26 @@ def top_pairs(baskets: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
 
 
 def product_pairs_same_basket(spark: SparkSession, source_dir: str, k: int = TOP_PAIRS) -> DataFrame:
-    """Product pairs most often bought by one customer on one day, over all orders whatever their status."""
+    """Product pairs most often bought by one customer on one day, over all orders whatever their status.
+
+    Numbers stand for customers and products until the pairs are found, as they take less memory than the ids. Products
+    are numbered in the order of their ids, so ties are broken alike.
+    """
     t = Tables(spark, source_dir)
+    names = global_positions(t["dim_product"].select("product_id").where("product_id IS NOT NULL").distinct(), [F.asc("product_id")], "product")
+    products = t["dim_product"].select("product_sk", "product_id").join(names, "product_id").select("product_sk", "product")
+    customers = t["dim_customer"].select(
+        "customer_sk", F.min("customer_sk").over(Window.partitionBy("customer_id")).alias("customer"))
     bought = (t["fact_orders"].select("customer_sk", "product_sk", "date_sk").distinct()
-              .join(t["dim_customer"].select("customer_sk", "customer_id"), "customer_sk")
               .join(t["dim_date"].select("date_sk", "full_date"), "date_sk")
-              .join(t["dim_product"].select("product_sk", F.col("product_id").alias("product")), "product_sk"))
+              .join(customers, "customer_sk").join(products, "product_sk"))
     folder = f"{new_work_dir(spark, 'baskets')}/baskets"
-    bought.select(F.struct("customer_id", "full_date").alias("basket"), "product").distinct().write.parquet(folder)
-    return top_pairs(spark.read.parquet(folder), k)
+    bought.select(F.struct("customer", "full_date").alias("basket"), "product").distinct().write.parquet(folder)
+    pairs = top_pairs(spark.read.parquet(folder), k)
+    for side in ("product_a", "product_b"):
+        pairs = pairs.join(names.select(F.col("product").alias(side), F.col("product_id").alias(f"{side}_id")), side)
+    return pairs.select(F.col("product_a_id").alias("product_a"), F.col("product_b_id").alias("product_b"), "baskets").orderBy(
+        F.desc("baskets"), "product_a", "product_b")
 
 
 # ---------------------------------------------------------------- recommendations

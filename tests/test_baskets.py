@@ -4,7 +4,8 @@ import collections
 import itertools
 import random
 
-from stratum.plans.baskets import recommend, top_pairs
+from stratum.plans import baskets as plans
+from stratum.plans.baskets import pair_counts, recommend, top_pairs
 
 
 def test_top_pairs_equal_counting_every_pair(spark):
@@ -20,6 +21,14 @@ def test_top_pairs_equal_counting_every_pair(spark):
     assert top_pairs(rows.limit(0)).count() == 0
 
 
+def test_many_pairs_are_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(plans, "TASK_PAIRS", 100)
+    rows = spark.range(1000).selectExpr("id div 10 AS basket", "id % 10 AS product")  # 100 baskets of 45 pairs
+    counted = pair_counts(rows)
+    assert {r["baskets"] for r in counted.collect()} == {100} and counted.count() == 45
+    assert "hashpartitioning(basket#" in (plan := counted._jdf.queryExecution().toString()) and ", 45)" in plan
+
+
 def test_recommendations_leave_out_what_was_bought(spark):
     catalogue = [(f"P{i}", None if i == 7 else "ab"[i % 2]) for i in range(8)]
     bought = {"all": range(8), "most": range(7), "even": [0, 2], "odd": [1], "first": [0]}
