@@ -58,6 +58,14 @@ def test_latest_orders_after_restart(spark):
     assert _sorted(streamed) == _sorted(history.latest_order_versions(spark, folder))
 
 
+def test_latest_orders_keep_their_state_on_disk(spark, tmp_path):
+    _land(spark, _order_rows(), f"{tmp_path}/landing", DAYS)
+    found = orders.stream_latest_orders(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck")
+    assert found.count() == 5
+    kinds = {path.suffix for path in (tmp_path / "ck/state/0/0").iterdir() if not path.name.startswith((".", "_"))}
+    assert ".changelog" in kinds and ".delta" not in kinds
+
+
 def test_status_totals_and_landing_after_restart(spark):
     root = tempfile.mkdtemp(prefix="stratum-stream-")
     rows = _order_rows()
