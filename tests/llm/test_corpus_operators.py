@@ -158,6 +158,16 @@ def test_keys_with_the_same_lines_become_one(spark):
     assert line_dedup.shared_keys(rows.limit(0)).count() == 0
 
 
+def test_a_piece_at_distant_places_makes_no_candidates(spark):
+    rng = random.Random(14)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    shared, base = fresh(6), fresh(28)
+    lines = [shared + fresh(24), fresh(24) + shared, base, base[:14] + fresh(1) + base[14:]]
+    rows = line_dedup.long_lines(frame(spark, [(i, " ".join(x), "x") for i, x in enumerate(lines)]).selectExpr(
+        "doc_id", "text", "0L AS text_hash"), 10).selectExpr("doc_id AS line", "explode(keys) AS key")
+    assert {row["line"] for row in line_dedup.shared_keys(rows, 10).collect()} == {2, 3}
+
+
 def test_only_unsure_lines_are_verified_again(spark):
     line = " ".join(f"w{i}" for i in range(20))
     rows = [(1, i, i, 0, i, f"{line} x{i}", i == 2) for i in range(3)]
